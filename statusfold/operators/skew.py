@@ -1,0 +1,54 @@
+"""Detection of hot keys: values that hold too many rows for one task.
+
+A single taxon can carry a large share of all status lines (a widely cited
+species). Grouping on such a key sends all of its rows to one task, so the
+folds split hot groups into ord ranges first. This module finds those keys
+with one cheap aggregate and returns a bounded list.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statusfold import config
+from statusfold.session import int_setting
+
+
+def find_hot_keys(
+    df: DataFrame,
+    column: str,
+    min_rows: int | None = None,
+    max_keys: int | None = None,
+) -> list:
+    """Return at most ``max_keys`` values of ``column`` held by ``min_rows`` rows or more.
+
+    The count is a map-side combined aggregate (one row per key after the
+    shuffle) and only the top of it reaches the driver, so the result is
+    bounded whatever the input size. NULL is a key like any other.
+    """
+    spark = df.sparkSession
+    if min_rows is None:
+        min_rows = int_setting(spark, config.HOT_ROWS_KEY, config.DEFAULT_HOT_ROWS)
+    if max_keys is None:
+        max_keys = int_setting(spark, config.MAX_HOT_KEYS_KEY, config.DEFAULT_MAX_HOT_KEYS)
+    rows = (
+        df.groupBy(column)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") >= min_rows)
+        .orderBy(F.col("rows").desc(), F.col(column).asc_nulls_first())
+        .limit(max_keys)
+        .collect()
+    )
+    return [r[0] for r in rows]
+
+
+def is_hot(column: Column, hot_keys: list) -> Column:
+    """True for rows whose key is one of ``hot_keys`` (NULL included when listed), never NULL."""
+    values = [k for k in hot_keys if k is not None]
+    cond = F.lit(False)
+    if values:
+        cond = F.coalesce(column.isin(values), F.lit(False))
+    if any(k is None for k in hot_keys):
+        cond = cond | column.isNull()
+    return cond

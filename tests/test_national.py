@@ -1,0 +1,26 @@
+"""National families and checklist inputs match their SQL statements, on every data set."""
+
+from __future__ import annotations
+
+import pytest
+
+from statusfold import jobs
+from statusfold.plans.reference_sql import statement
+from tests.conftest import duck_views, rows_of, sql_rows
+
+NATIONAL_JOBS = [
+    "lrn_fauna", "dh_fauna", "do_fauna", "pn_fauna", "lrn_flora", "dh_flora", "pn_flora",
+    "lrn_breeding_birds", "lrn_wintering_birds", "lrn_passage_birds",
+    "national_fauna_facts", "national_flora_facts", "accepted_names",
+    "fauna_checklist_taxa", "flora_checklist_taxa",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NATIONAL_JOBS)
+def test_job_matches_sql(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    df = getattr(jobs, name)(spark, path)
+    columns, expected = sql_rows(duck_views(path), statement(name))
+    assert df.columns == list(columns)
+    assert rows_of(df) == expected

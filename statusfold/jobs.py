@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statusfold import config
-from statusfold.operators import filters
-from statusfold.plans import checklists, national
+from statusfold.operators import filters, hierarchy
+from statusfold.plans import checklists, national, patches, regional
 from statusfold.sources.tables import Inputs
 
 
@@ -140,3 +140,113 @@ def fauna_checklist_order(spark: SparkSession, input_dir: str) -> DataFrame:
 def flora_checklist_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publication position of each flora checklist row."""
     return checklists.flora_checklist_order(_open(spark, input_dir))
+
+
+def pr_fauna_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional protection per former region and animal taxon."""
+    return regional.pr_fauna_by_region(_open(spark, input_dir))
+
+
+def pr_flora_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional protection per former region and plant taxon."""
+    return regional.pr_flora_by_region(_open(spark, input_dir))
+
+
+def lrr_flora_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional red list per former region and plant taxon."""
+    return regional.lrr_flora_by_region(_open(spark, input_dir))
+
+
+def lrr_fauna_other_regions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional red list of non-bird animals outside Auvergne-Rhône-Alpes."""
+    return regional.lrr_fauna_other_regions(_open(spark, input_dir))
+
+
+def lrr_fauna_aura(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional red list of Auvergne-Rhône-Alpes former regions, newer list applied."""
+    return regional.lrr_fauna_aura(_open(spark, input_dir))
+
+
+def lrr_birds_other_regions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Registry bird red list, as breeding status, for regions without a bird patch."""
+    return regional.lrr_birds_other_regions(_open(spark, input_dir))
+
+
+def lrr_birds_aura(spark: SparkSession, input_dir: str) -> DataFrame:
+    """AURA bird patch per AURA former region."""
+    return regional.lrr_birds_aura(_open(spark, input_dir))
+
+
+def lrr_birds_paca(spark: SparkSession, input_dir: str) -> DataFrame:
+    """PACA bird patch for the PACA former region."""
+    return regional.lrr_birds_paca(_open(spark, input_dir))
+
+
+def znieff_fauna_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Natural-areas determinance of animal taxa per former region."""
+    return regional.znieff_fauna_by_region(_open(spark, input_dir))
+
+
+def znieff_flora_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Natural-areas determinance of plant taxa per former region."""
+    return regional.znieff_flora_by_region(_open(spark, input_dir))
+
+
+def department_facts_with_regions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Departmental plant protections with their former and current regions."""
+    return regional.department_facts_with_regions(_open(spark, input_dir))
+
+
+def flora_department_fragments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Labelled protection fragments per former region, department and plant taxon."""
+    return regional.flora_department_fragments(_open(spark, input_dir))
+
+
+def pd_flora_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Departmental plant protections rolled up per former region."""
+    return regional.pd_flora_by_region(_open(spark, input_dir))
+
+
+def fauna_regional_statuses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional fauna status table, patches applied."""
+    return regional.fauna_regional_statuses(_open(spark, input_dir))
+
+
+def flora_regional_statuses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional flora status table."""
+    return regional.flora_regional_statuses(_open(spark, input_dir))
+
+
+def region_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Former regions with their current region and departments."""
+    return hierarchy.region_hierarchy(_open(spark, input_dir).territories)
+
+
+def region_label_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Territory labels under which facts reach each former region, by scope."""
+    return hierarchy.region_label_bridge(_open(spark, input_dir).territories)
+
+
+def bird_source_routing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Source of each former region's regional red lists."""
+    return hierarchy.bird_source_routing(_open(spark, input_dir).territories)
+
+
+def paca_key_coercion(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The PACA patch's typed name ids read as numbers."""
+    return patches.paca_key_coercion(_open(spark, input_dir).bird_patch_paca)
+
+
+def resolve_patch_synonyms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every patch line with its accepted taxon."""
+    return patches.resolve_patch_synonyms(_open(spark, input_dir))
+
+
+def unresolved_patch_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Patch lines whose name cannot be tied to the registry."""
+    return patches.unresolved_patch_names(_open(spark, input_dir))
+
+
+def duplicate_patch_taxa(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Accepted taxa on more than one line of a patch."""
+    return patches.duplicate_patch_taxa(_open(spark, input_dir))

@@ -101,6 +101,11 @@ def fold_ordered(
         if not part.flag:
             staged_cols.append(part.value.alias(f"_v{j}"))
     staged = df.select(*staged_cols)
+    # Rows of no family would create groups with nothing in them.
+    any_family = None
+    for i in range(len(fam_names)):
+        any_family = F.col(f"_f{i}") if any_family is None else any_family | F.col(f"_f{i}")
+    staged = staged.where(any_family)
 
     def item_exprs(src: DataFrame) -> DataFrame:
         cols = [F.col(k) for k in keys] + [F.col("_ord")]

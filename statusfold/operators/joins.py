@@ -24,6 +24,21 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def small_copy(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
+    """A broadcast, in-memory copy of ``df`` if it provably holds at most ``max_rows`` rows.
+
+    Meant for small dimensions derived from fixed reference tables (the
+    territory hierarchy): they are computed once, and every later join sees
+    their exact size. Returns None above the bound.
+    """
+    if max_rows is None:
+        max_rows = int_setting(df.sparkSession, config.BROADCAST_ROWS_KEY, config.DEFAULT_BROADCAST_ROWS)
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def null_safe_full_merge(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer join of ``frames`` on ``keys``, where NULL matches NULL.
 
@@ -47,18 +62,25 @@ def null_safe_full_merge(frames: Sequence[DataFrame], keys: Sequence[str]) -> Da
     return merged
 
 
-def resolve_names(lines: DataFrame, taxa: DataFrame, key: str = "CD_NOM") -> DataFrame:
+def resolve_names(
+    lines: DataFrame, taxa: DataFrame, key: str = "CD_NOM", known: str | None = None
+) -> DataFrame:
     """Add ``CD_REF``, the accepted id of each line's name, through the full registry.
 
     Every line is kept; a name the registry does not hold gets a NULL
-    ``CD_REF``. Only the registry rows for names the lines cite are joined:
-    the distinct cited names filter the registry scan (broadcast when
-    small), so the large registry is never shuffled for a small patch.
+    ``CD_REF``. With ``known`` set, that column tells whether the registry
+    holds the name at all. Only the registry rows for names the lines cite
+    are joined: the distinct cited names filter the registry scan (broadcast
+    when small), so the large registry is never shuffled for a small patch.
     """
     cited = lines.select(F.col(key).alias("CD_NOM")).where(F.col("CD_NOM").isNotNull()).distinct()
-    found = taxa.select("CD_NOM", "CD_REF").join(checked_broadcast(cited), "CD_NOM", "left_semi")
-    found = found.withColumnRenamed("CD_NOM", "_name")
-    return lines.join(found, F.col(key) == F.col("_name"), "left").drop("_name")
+    found = taxa.select(F.col("CD_NOM").alias("_name"), "CD_REF").join(
+        checked_broadcast(cited), F.col("_name") == F.col("CD_NOM"), "left_semi"
+    )
+    joined = lines.join(found, F.col(key) == F.col("_name"), "left")
+    if known is not None:
+        joined = joined.withColumn(known, F.col("_name").isNotNull())
+    return joined.drop("_name")
 
 
 def reach_regions(facts: DataFrame, territories: DataFrame, label: str = "LB_ADM_TR") -> DataFrame:

@@ -67,6 +67,7 @@ class Inputs:
         self.root = root
         self._frames: dict[str, DataFrame] = {}
         self._hot: dict[tuple[str, str], list] = {}
+        self._dims: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -101,6 +102,15 @@ class Inputs:
     def bird_patch_paca(self) -> DataFrame:
         return self.table("bird_patch_paca")
 
+    def dimension(self, name: str, build) -> DataFrame:
+        """A small derived dimension, computed once per run and broadcast when provably small."""
+        from statusfold.operators.joins import small_copy
+
+        if name not in self._dims:
+            df = build(self)
+            self._dims[name] = small_copy(df) or df
+        return self._dims[name]
+
     def hot_keys(self, name: str, column: str) -> list:
         """Values of ``column`` that hold a large share of table ``name`` (computed once)."""
         from statusfold.operators.skew import find_hot_keys

@@ -1,0 +1,28 @@
+"""Regional families, hierarchy and patch jobs match their SQL statements."""
+
+from __future__ import annotations
+
+import pytest
+
+from statusfold import jobs
+from statusfold.plans.reference_sql import statement
+from tests.conftest import duck_views, rows_of, sql_rows
+
+REGIONAL_JOBS = [
+    "pr_fauna_by_region", "pr_flora_by_region", "lrr_flora_by_region", "lrr_fauna_other_regions",
+    "lrr_birds_other_regions", "znieff_fauna_by_region", "znieff_flora_by_region", "lrr_fauna_aura",
+    "lrr_birds_aura", "lrr_birds_paca", "region_hierarchy", "region_label_bridge", "bird_source_routing",
+    "paca_key_coercion", "resolve_patch_synonyms", "unresolved_patch_names", "duplicate_patch_taxa",
+    "department_facts_with_regions", "flora_department_fragments", "pd_flora_by_region",
+    "fauna_regional_statuses", "flora_regional_statuses",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", REGIONAL_JOBS)
+def test_job_matches_sql(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    df = getattr(jobs, name)(spark, path)
+    columns, expected = sql_rows(duck_views(path), statement(name))
+    assert df.columns == list(columns)
+    assert rows_of(df) == expected

@@ -8,10 +8,13 @@ plans; all logic lives in :mod:`statusfold.plans`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statusfold import config
-from statusfold.operators import filters, hierarchy
-from statusfold.plans import checklists, national, patches, regional
+from statusfold.operators import categories, filters, hierarchy
+from statusfold.operators.ordering import with_position
+from statusfold.plans import audits, checklists, national, patches, regional
+from statusfold.sinks import csv
 from statusfold.sources.tables import Inputs
 
 
@@ -250,3 +253,92 @@ def unresolved_patch_names(spark: SparkSession, input_dir: str) -> DataFrame:
 def duplicate_patch_taxa(spark: SparkSession, input_dir: str) -> DataFrame:
     """Accepted taxa on more than one line of a patch."""
     return patches.duplicate_patch_taxa(_open(spark, input_dir))
+
+
+def validate_registry(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Registry names with a missing, dangling or non-accepted accepted-name pointer."""
+    return audits.validate_registry(_open(spark, input_dir).taxa)
+
+
+def validate_statuses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Status lines that cannot be attached to an accepted registry taxon."""
+    return audits.validate_statuses(_open(spark, input_dir))
+
+
+def unplaced_status_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional, departmental and determinance lines that reach no region."""
+    return audits.unplaced_status_facts(_open(spark, input_dir))
+
+
+def status_label_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Inventory of status type labels and the misspellings the checklists miss."""
+    return audits.status_label_audit(_open(spark, input_dir).statuses)
+
+
+def status_summary_all_types(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The whole status table folded per taxon, type and territory."""
+    return audits.status_summary_all_types(_open(spark, input_dir))
+
+
+def checklist_synonym_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Registry names, synonyms included, of the taxa of either checklist."""
+    return audits.checklist_synonym_index(_open(spark, input_dir))
+
+
+def regional_taxa_outside_checklist(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Taxa with regional statuses missing from their kingdom's checklist."""
+    return audits.regional_taxa_outside_checklist(_open(spark, input_dir))
+
+
+def taxa_without_national_status(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Checklist taxa without any national status."""
+    return audits.taxa_without_national_status(_open(spark, input_dir))
+
+
+def regional_fact_scope(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Regional red-list and protection lines per former region they reach."""
+    return audits.regional_fact_scope(_open(spark, input_dir))
+
+
+def znieff_fact_scope(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Determinance lines per former region they reach, departments included."""
+    return audits.znieff_fact_scope(_open(spark, input_dir))
+
+
+def aura_superseded_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Registry red-list lines of AURA regions that the newer list replaces."""
+    return audits.aura_superseded_facts(_open(spark, input_dir))
+
+
+def category_levels_fauna_list(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Category dictionaries of the coded columns of the fauna checklist."""
+    rows = checklists.fauna_checklist(_open(spark, input_dir))
+    return categories.category_levels(rows, config.FAUNA_LIST_CODED)
+
+
+def category_levels_regional(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Category dictionaries of the text columns of both regional tables."""
+    inputs = _open(spark, input_dir)
+    frames = []
+    for dataset, table, columns in (
+        ("fauna", regional.fauna_regional_statuses(inputs), config.FAUNA_REGION_COLUMNS),
+        ("flora", regional.flora_regional_statuses(inputs), config.FLORA_REGION_COLUMNS),
+    ):
+        coded = [c for c in columns if c != "CD_REF"]
+        frames.append(
+            table.select(F.lit(dataset).alias("dataset"), *coded).unpivot(["dataset"], coded, "column", "value")
+        )
+    return categories.levels_of_long(frames[0].unionByName(frames[1]), ["dataset"])
+
+
+def flora_regional_order(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publication position of each flora regional row."""
+    rows = regional.flora_regional_statuses(_open(spark, input_dir))
+    order = [F.col("REGION").asc(), F.col("CD_REF").asc_nulls_last()]
+    return with_position(rows.select("REGION", "CD_REF"), order)
+
+
+def european_csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The national bird red lists rendered as the published CSV text, line by line."""
+    birds = _open(spark, input_dir).bird_redlists
+    return csv.european_csv(birds, [F.col("ord").asc()])

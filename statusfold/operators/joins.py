@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from statusfold import config
 from statusfold.operators.hierarchy import reach_table
+from statusfold.operators.skew import is_hot
 from statusfold.session import int_setting
 
 
@@ -107,3 +108,23 @@ def attach_departments(facts: DataFrame, territories: DataFrame, label: str = "L
 def in_values(col: Column, values: Sequence[str]) -> Column:
     """Exact membership that is never NULL: a NULL value is not a member."""
     return F.coalesce(col.isin(list(values)), F.lit(False))
+
+
+def lookup_unique(
+    facts: DataFrame, key: str, lookup: DataFrame, lookup_key: str, hot_keys: Sequence = ()
+) -> DataFrame:
+    """Left-join ``facts`` to ``lookup``, whose ``lookup_key`` values are unique.
+
+    Facts of a hot key would all meet in one task of a shuffled join, so
+    they take a broadcast copy of the lookup rows of the hot keys instead
+    (at most one row per hot key, a proven bound); the rest shuffle as usual.
+    """
+    cond = F.col(key) == F.col(lookup_key)
+    values = [k for k in hot_keys if k is not None]
+    if not values:
+        return facts.join(lookup, cond, "left")
+    hot = is_hot(F.col(key), values)
+    hot_lookup = F.broadcast(lookup.where(F.col(lookup_key).isin(values)))
+    return facts.where(hot).join(hot_lookup, cond, "left").unionByName(
+        facts.where(~hot).join(lookup, cond, "left")
+    )

@@ -68,7 +68,7 @@ def fauna_group_classification(taxa: DataFrame) -> DataFrame:
     return rows.select("CD_REF", fauna_group().alias("Groupe"))
 
 
-def _fauna_rows(inputs: Inputs) -> DataFrame:
+def fauna_rows_with_ord(inputs: Inputs) -> DataFrame:
     """Fauna checklist rows with the taxon's registry ``ord`` kept for ordering."""
     taxa = checklist_taxa(inputs.taxa, config.ANIMALIA, config.FAUNA_RANKS).select(
         "ord", *TAXON_COLUMNS
@@ -85,7 +85,8 @@ def _fauna_rows(inputs: Inputs) -> DataFrame:
     return grouped.select(*config.FAUNA_LIST_COLUMNS, "ord")
 
 
-def _flora_rows(inputs: Inputs) -> DataFrame:
+def flora_rows_with_ord(inputs: Inputs) -> DataFrame:
+    """Flora checklist rows with the taxon's registry ``ord`` kept for ordering."""
     taxa = checklist_taxa(inputs.taxa, config.PLANTAE, config.FLORA_RANKS).select("ord", *TAXON_COLUMNS)
     national = fold_families(
         national_flora_facts(inputs.statuses),
@@ -98,12 +99,12 @@ def _flora_rows(inputs: Inputs) -> DataFrame:
 
 def fauna_checklist(inputs: Inputs) -> DataFrame:
     """National fauna checklist, one row per grouped accepted animal taxon."""
-    return _fauna_rows(inputs).select(*config.FAUNA_LIST_COLUMNS)
+    return fauna_rows_with_ord(inputs).select(*config.FAUNA_LIST_COLUMNS)
 
 
 def flora_checklist(inputs: Inputs) -> DataFrame:
     """National flora checklist, one row per accepted plant taxon."""
-    return _flora_rows(inputs).select(*config.FLORA_LIST_COLUMNS)
+    return flora_rows_with_ord(inputs).select(*config.FLORA_LIST_COLUMNS)
 
 
 def fauna_publication_order() -> list[Column]:
@@ -118,12 +119,12 @@ def flora_publication_order() -> list[Column]:
 
 def fauna_checklist_sorted(inputs: Inputs) -> DataFrame:
     """Fauna checklist rows with their publication ``position`` (1..n)."""
-    return with_position(_fauna_rows(inputs), fauna_publication_order())
+    return with_position(fauna_rows_with_ord(inputs), fauna_publication_order())
 
 
 def flora_checklist_sorted(inputs: Inputs) -> DataFrame:
     """Flora checklist rows with their publication ``position`` (1..n)."""
-    return with_position(_flora_rows(inputs), flora_publication_order())
+    return with_position(flora_rows_with_ord(inputs), flora_publication_order())
 
 
 def fauna_checklist_order(inputs: Inputs) -> DataFrame:

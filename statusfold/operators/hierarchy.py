@@ -9,7 +9,7 @@ size-checked broadcast; no loop over regions is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statusfold import config
@@ -47,15 +47,39 @@ def region_label_bridge(territories: DataFrame) -> DataFrame:
     return regions.unionByName(departments).distinct()
 
 
-def reach_table(territories: DataFrame) -> DataFrame:
-    """Distinct (REGION, label) with flags telling through which scopes the label reaches."""
-    return (
-        region_label_bridge(territories)
-        .groupBy("REGION", "label")
-        .agg(
-            F.max(F.col("scope") == REGION_SCOPE).alias("via_region"),
-            F.max(F.col("scope") == DEPARTMENT_SCOPE).alias("via_department"),
-        )
+def _routing_columns(region: Column, reg: Column) -> list[Column]:
+    aura = F.coalesce(reg == F.lit(config.AURA_REGION), F.lit(False))
+    paca = F.coalesce(region == F.lit(config.PACA_REGION), F.lit(False))
+    return [
+        F.when(paca, "paca_patch").when(aura, "aura_patch").otherwise("registry").alias("bird_source"),
+        F.when(aura, "aura_override").otherwise("registry").alias("lrr_source"),
+    ]
+
+
+def region_bridge(territories: DataFrame) -> DataFrame:
+    """Distinct (REGION, label) with reach flags and the region's routing, in one aggregation.
+
+    ``via_region``: the label is the former region's or its current region's
+    name; ``via_department``: the label is one of its departments. Each row
+    also carries ``reg``, ``bird_source`` and ``lrr_source`` of its region.
+    """
+    h = region_hierarchy(territories)
+    own = F.array_distinct(F.array("REGION", "reg"))
+    staged = h.select(
+        "REGION", "reg", *_routing_columns(F.col("REGION"), F.col("reg")),
+        own.alias("_own"), F.col("departments").alias("_deps"),
+    )
+    exploded = staged.select(
+        "*", F.explode(F.array_distinct(F.concat("_own", "_deps"))).alias("label")
+    )
+    return exploded.select(
+        "REGION",
+        "label",
+        F.array_contains("_own", F.col("label")).alias("via_region"),
+        F.array_contains("_deps", F.col("label")).alias("via_department"),
+        "reg",
+        "bird_source",
+        "lrr_source",
     )
 
 
@@ -68,11 +92,4 @@ def bird_source_routing(territories: DataFrame) -> DataFrame:
     Auvergne-Rhône-Alpes former regions, else the registry.
     """
     h = region_hierarchy(territories)
-    aura = F.coalesce(F.col("reg") == F.lit(config.AURA_REGION), F.lit(False))
-    paca = F.col("REGION") == F.lit(config.PACA_REGION)
-    return h.select(
-        "REGION",
-        "reg",
-        F.when(paca, "paca_patch").when(aura, "aura_patch").otherwise("registry").alias("bird_source"),
-        F.when(aura, "aura_override").otherwise("registry").alias("lrr_source"),
-    )
+    return h.select("REGION", "reg", *_routing_columns(F.col("REGION"), F.col("reg")))

@@ -8,35 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statusfold import config
-from statusfold.operators.hierarchy import reach_table
 from statusfold.operators.skew import is_hot
 from statusfold.session import int_setting
 
 
-def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows' worth of counts. Above the
-    bound the frame is returned unchanged and Spark plans a shuffled join.
-    """
-    if max_rows is None:
-        max_rows = int_setting(df.sparkSession, config.BROADCAST_ROWS_KEY, config.DEFAULT_BROADCAST_ROWS)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def small_copy(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """A broadcast, in-memory copy of ``df`` if it provably holds at most ``max_rows`` rows.
+def small_rows(df: DataFrame, max_rows: int | None = None) -> list | None:
+    """The rows of ``df`` if it provably holds at most ``max_rows`` rows, else None.
 
     Meant for small dimensions derived from fixed reference tables (the
-    territory hierarchy): they are computed once, and every later join sees
-    their exact size. Returns None above the bound.
+    territory hierarchy) or from short patch lists: they are computed once
+    and reused by every join of a run.
     """
     if max_rows is None:
         max_rows = int_setting(df.sparkSession, config.BROADCAST_ROWS_KEY, config.DEFAULT_BROADCAST_ROWS)
     rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
+    return None if len(rows) > max_rows else rows
+
+
+def local_frame(df: DataFrame, rows: list) -> DataFrame:
+    """An in-memory, broadcast copy of ``df`` made of its collected ``rows``."""
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
@@ -63,45 +53,27 @@ def null_safe_full_merge(frames: Sequence[DataFrame], keys: Sequence[str]) -> Da
     return merged
 
 
-def resolve_names(
-    lines: DataFrame, taxa: DataFrame, key: str = "CD_NOM", known: str | None = None
-) -> DataFrame:
-    """Add ``CD_REF``, the accepted id of each line's name, through the full registry.
+def resolve_names(lines: DataFrame, names: DataFrame, key: str = "CD_NOM", known: str | None = None) -> DataFrame:
+    """Add ``CD_REF``, the accepted id of each line's name, from ``names`` (``_name``, ``CD_REF``).
 
-    Every line is kept; a name the registry does not hold gets a NULL
-    ``CD_REF``. With ``known`` set, that column tells whether the registry
-    holds the name at all. Only the registry rows for names the lines cite
-    are joined: the distinct cited names filter the registry scan (broadcast
-    when small), so the large registry is never shuffled for a small patch.
+    ``names`` holds one row per registry name (the registry, or the part of
+    it the lines cite). Every line is kept; a name it does not hold gets a
+    NULL ``CD_REF``. With ``known`` set, that column tells whether the
+    registry holds the name at all.
     """
-    cited = lines.select(F.col(key).alias("CD_NOM")).where(F.col("CD_NOM").isNotNull()).distinct()
-    found = taxa.select(F.col("CD_NOM").alias("_name"), "CD_REF").join(
-        checked_broadcast(cited), F.col("_name") == F.col("CD_NOM"), "left_semi"
-    )
-    joined = lines.join(found, F.col(key) == F.col("_name"), "left")
+    joined = lines.join(names, F.col(key) == F.col("_name"), "left")
     if known is not None:
         joined = joined.withColumn(known, F.col("_name").isNotNull())
     return joined.drop("_name")
 
 
-def reach_regions(facts: DataFrame, territories: DataFrame, label: str = "LB_ADM_TR") -> DataFrame:
-    """Pair each fact with every former region its territory label reaches, once per region.
-
-    Adds ``REGION`` and the flags ``via_region`` (the label is the region's
-    own or current region's name) and ``via_department`` (one of its
-    departments). Facts whose label matches nothing are dropped.
-    """
-    bridge = checked_broadcast(reach_table(territories))
-    return facts.join(bridge, facts[label] == bridge["label"], "inner").drop(bridge["label"])
-
-
-def attach_departments(facts: DataFrame, territories: DataFrame, label: str = "LB_ADM_TR") -> DataFrame:
-    """Left-join facts to every territory line whose department equals the label.
+def attach_departments(facts: DataFrame, lines: DataFrame, label: str = "LB_ADM_TR") -> DataFrame:
+    """Left-join facts to every territory line (``dep``, ``anc_reg``, ``reg``) whose department is the label.
 
     A department listed on k lines pairs k times; an unknown label keeps one
     row with NULL ``anc_reg`` and ``reg``.
     """
-    lines = checked_broadcast(territories.select(F.col("dep").alias("_dep"), "anc_reg", "reg"))
+    lines = lines.select(F.col("dep").alias("_dep"), "anc_reg", "reg")
     return facts.join(lines, facts[label] == F.col("_dep"), "left").drop("_dep")
 
 

@@ -35,9 +35,29 @@ def patch_lines(inputs: Inputs, patch: str) -> DataFrame:
     return df.withColumn("name_text", F.col("CD_NOM").cast("string"))
 
 
+def _cited_names(inputs: Inputs) -> DataFrame:
+    frames = [patch_lines(inputs, p).select("CD_NOM") for p in PATCHES]
+    cited = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return cited.where(F.col("CD_NOM").isNotNull()).distinct()
+
+
+def _cited_registry(inputs: Inputs) -> DataFrame:
+    # Registry rows of the names the patches cite: the cited set (small, in memory
+    # when bounded) filters the registry scan, so the registry is never shuffled.
+    cited = inputs.dimension("patch_cited_names", _cited_names)
+    return inputs.taxa.select(F.col("CD_NOM").alias("_name"), "CD_REF").join(
+        cited, F.col("_name") == F.col("CD_NOM"), "left_semi"
+    )
+
+
+def patch_names(inputs: Inputs) -> DataFrame:
+    """(``_name``, ``CD_REF``) for every registry name a patch cites, computed once per run."""
+    return inputs.dimension("patch_names", _cited_registry)
+
+
 def resolved_patch(inputs: Inputs, patch: str) -> DataFrame:
     """Lines of one patch with ``CD_REF`` resolved through the registry and ``name_known``."""
-    return resolve_names(patch_lines(inputs, patch), inputs.taxa, "CD_NOM", known="name_known")
+    return resolve_names(patch_lines(inputs, patch), patch_names(inputs), "CD_NOM", known="name_known")
 
 
 def resolve_patch_synonyms(inputs: Inputs) -> DataFrame:

@@ -23,7 +23,7 @@ from statusfold import config
 from statusfold.functions.text import blank_to_null, label_value
 from statusfold.operators.aggregates import Part, codes, fold_ordered, flag, remarks
 from statusfold.operators.filters import is_in, is_other_value, is_value, outside_override_scope
-from statusfold.operators.hierarchy import bird_source_routing, reach_table
+from statusfold.operators.hierarchy import region_bridge
 from statusfold.operators.joins import attach_departments, null_safe_full_merge
 from statusfold.plans.patches import BIRD_PATCH_VALUES, resolved_patch
 from statusfold.sources.tables import Inputs
@@ -32,19 +32,18 @@ KEYS = ("REGION", "CD_REF")
 BIRD_COLUMNS = ("LRR_N", "LRR_N_det", "LRR_H", "LRR_H_det", "LRR_P", "LRR_P_det")
 
 
-def region_bridge(territories: DataFrame) -> DataFrame:
-    """(REGION, label) pairs with reach flags and the region's source routing."""
-    return reach_table(territories).join(bird_source_routing(territories).drop("reg"), "REGION")
-
-
 def bridge(inputs: Inputs) -> DataFrame:
-    """The region bridge of this release, computed once."""
+    """The region bridge of this release (labels, reach flags, routing), computed once."""
     return inputs.dimension("region_bridge", lambda i: region_bridge(i.territories))
 
 
-def routing(inputs: Inputs) -> DataFrame:
-    """The source routing of each former region, computed once."""
-    return inputs.dimension("routing", lambda i: bird_source_routing(i.territories))
+def _bridge_rows(inputs: Inputs) -> list:
+    return inputs.dimension_rows("region_bridge", lambda i: region_bridge(i.territories))
+
+
+def regions_where(inputs: Inputs, test) -> list[str]:
+    """Sorted names of the former regions whose routing row passes ``test`` (a small fixed list)."""
+    return sorted({r["REGION"] for r in _bridge_rows(inputs) if test(r)})
 
 
 def scoped_facts(inputs: Inputs, kingdoms: Sequence[str], types: Sequence[str]) -> DataFrame:
@@ -176,16 +175,10 @@ def znieff_flora_by_region(inputs: Inputs) -> DataFrame:
     return _znieff(inputs, config.PLANTAE)
 
 
-def _routed_regions(inputs: Inputs, column: str, value: str) -> list[str]:
-    """Names of the former regions whose ``column`` routes to ``value`` (a small fixed list)."""
-    rows = routing(inputs).where(is_value(column, value)).select("REGION").orderBy("REGION").collect()
-    return [r[0] for r in rows]
-
-
 def _patch_rows(inputs: Inputs, patch: str, column: str, value: str, values: Sequence[str]) -> DataFrame:
     """Resolved lines of ``patch``, one copy per former region routed to it."""
     lines = resolved_patch(inputs, patch).select("CD_REF", *values)
-    regions = _routed_regions(inputs, column, value)
+    regions = regions_where(inputs, lambda r: r[column] == value)
     if not regions:
         return lines.where(F.lit(False)).select(F.lit(None).cast("string").alias("REGION"), "CD_REF", *values)
     region = F.explode(F.array(*[F.lit(r) for r in regions])).alias("REGION")
@@ -227,13 +220,9 @@ def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
     parts = pr_parts(" , ") + lrr_parts() + bird_registry_parts() + znieff_parts()
     folded = _with_blank_seasons(_fold(inputs, facts, families, parts))
 
-    patched_regions = [
-        r[0]
-        for r in routing(inputs)
-        .where(~is_value("bird_source", "registry") | ~is_value("lrr_source", "registry"))
-        .select("REGION")
-        .collect()
-    ]
+    patched_regions = regions_where(
+        inputs, lambda r: r["bird_source"] != "registry" or r["lrr_source"] != "registry"
+    )
     is_patched = F.col("REGION").isin(patched_regions) if patched_regions else F.lit(False)
     plain = folded.where(~is_patched)
     in_patched = folded.where(is_patched)
@@ -253,16 +242,21 @@ def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
     return blank_to_null(rows)
 
 
+def territory_lines(inputs: Inputs) -> DataFrame:
+    """Every territory line as (department, former region, current region), computed once."""
+    return inputs.dimension("territory_lines", lambda i: i.territories.select("dep", "anc_reg", "reg"))
+
+
 def department_facts_with_regions(inputs: Inputs) -> DataFrame:
     """Departmental plant protections, each paired with every territory line of its department."""
     facts = inputs.statuses.where(is_value("REGNE", config.PLANTAE) & _type(config.PD))
-    return attach_departments(facts, inputs.territories).select("ord", "CD_REF", "LB_ADM_TR", "anc_reg", "reg")
+    return attach_departments(facts, territory_lines(inputs)).select("ord", "CD_REF", "LB_ADM_TR", "anc_reg", "reg")
 
 
 def flora_department_fragments(inputs: Inputs) -> DataFrame:
     """One labelled fragment of protection codes per former region, department and plant taxon."""
     facts = inputs.statuses.where(is_value("REGNE", config.PLANTAE) & _type(config.PD))
-    paired = attach_departments(facts, inputs.territories).where(F.col("anc_reg").isNotNull())
+    paired = attach_departments(facts, territory_lines(inputs)).where(F.col("anc_reg").isNotNull())
     paired = paired.select(F.col("anc_reg").alias("REGION"), F.col("LB_ADM_TR").alias("dep"), "CD_REF", "ord",
                            "CODE_STATUT", "RQ_STATUT")
     folded = fold_ordered(

@@ -54,9 +54,8 @@ SCHEMAS: dict[str, T.StructType] = {
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of the release folder ``root`` with its declared column types."""
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    # The declared schema spares Spark a footer read to infer it; columns are matched by name.
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class Inputs:
@@ -67,7 +66,7 @@ class Inputs:
         self.root = root
         self._frames: dict[str, DataFrame] = {}
         self._hot: dict[tuple[str, str], list] = {}
-        self._dims: dict[str, DataFrame] = {}
+        self._dims: dict[str, tuple[DataFrame, list | None]] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -104,12 +103,22 @@ class Inputs:
 
     def dimension(self, name: str, build) -> DataFrame:
         """A small derived dimension, computed once per run and broadcast when provably small."""
-        from statusfold.operators.joins import small_copy
+        self._load_dimension(name, build)
+        return self._dims[name][0]
+
+    def dimension_rows(self, name: str, build) -> list:
+        """The rows of a dimension: the in-memory copy, or one bounded collect of it when too large."""
+        self._load_dimension(name, build)
+        frame, rows = self._dims[name]
+        return rows if rows is not None else frame.collect()
+
+    def _load_dimension(self, name: str, build) -> None:
+        from statusfold.operators.joins import local_frame, small_rows
 
         if name not in self._dims:
             df = build(self)
-            self._dims[name] = small_copy(df) or df
-        return self._dims[name]
+            rows = small_rows(df)
+            self._dims[name] = (df, None) if rows is None else (local_frame(df, rows), rows)
 
     def hot_keys(self, name: str, column: str) -> list:
         """Values of ``column`` that hold a large share of table ``name`` (computed once)."""

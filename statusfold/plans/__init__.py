@@ -1,0 +1 @@
+"""The jobs: national families, checklists, regional tables, patches, audits and release runs."""

@@ -1,0 +1 @@
+"""Outputs: European-style CSV text and named dataset layers."""

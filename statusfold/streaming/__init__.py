@@ -1,0 +1 @@
+"""No streaming jobs: each registry release is processed as a full batch run that replaces its outputs."""

@@ -257,7 +257,8 @@ def duplicate_patch_taxa(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def validate_registry(spark: SparkSession, input_dir: str) -> DataFrame:
     """Registry names with a missing, dangling or non-accepted accepted-name pointer."""
-    return audits.validate_registry(_open(spark, input_dir).taxa)
+    inputs = _open(spark, input_dir)
+    return audits.validate_registry(inputs.taxa, inputs.hot_keys("taxa", "CD_REF"))
 
 
 def validate_statuses(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -83,20 +83,35 @@ def in_values(col: Column, values: Sequence[str]) -> Column:
 
 
 def lookup_unique(
-    facts: DataFrame, key: str, lookup: DataFrame, lookup_key: str, hot_keys: Sequence = ()
+    facts: DataFrame,
+    key: str,
+    lookup: DataFrame,
+    lookup_key: str,
+    hot_keys: Sequence = (),
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join ``facts`` to ``lookup``, whose ``lookup_key`` values are unique.
+    """Join ``facts`` to ``lookup``, whose ``lookup_key`` values are unique (``how``: left or inner).
 
     Facts of a hot key would all meet in one task of a shuffled join, so
     they take a broadcast copy of the lookup rows of the hot keys instead
-    (at most one row per hot key, a proven bound); the rest shuffle as usual.
+    (at most one row per hot key, a proven bound); facts with a NULL key can
+    match nothing and skip the shuffle; the rest shuffle as usual.
     """
     cond = F.col(key) == F.col(lookup_key)
     values = [k for k in hot_keys if k is not None]
-    if not values:
-        return facts.join(lookup, cond, "left")
-    hot = is_hot(F.col(key), values)
-    hot_lookup = F.broadcast(lookup.where(F.col(lookup_key).isin(values)))
-    return facts.where(hot).join(hot_lookup, cond, "left").unionByName(
-        facts.where(~hot).join(lookup, cond, "left")
-    )
+    keyed = facts.where(F.col(key).isNotNull())
+    parts = []
+    if values:
+        hot = is_hot(F.col(key), values)
+        hot_lookup = F.broadcast(lookup.where(F.col(lookup_key).isin(values)))
+        parts.append(keyed.where(hot).join(hot_lookup, cond, how))
+        parts.append(keyed.where(~hot).join(lookup, cond, how))
+    else:
+        parts.append(keyed.join(lookup, cond, how))
+    if how == "left":
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields]
+        parts.append(facts.where(F.col(key).isNull()).select("*", *missing))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -24,10 +24,13 @@ from statusfold.plans import checklists, regional
 from statusfold.sources.tables import Inputs
 
 
-def validate_registry(taxa: DataFrame) -> DataFrame:
-    """Registry names whose accepted-name pointer is missing, dangling or not accepted itself."""
+def validate_registry(taxa: DataFrame, hot_keys: list | tuple = ()) -> DataFrame:
+    """Registry names whose accepted-name pointer is missing, dangling or not accepted itself.
+
+    ``hot_keys`` are accepted ids with very many names pointing at them.
+    """
     target = taxa.select(F.col("CD_NOM").alias("_target"), F.col("CD_REF").alias("_target_ref"))
-    pointed = taxa.select("CD_NOM", "CD_REF").join(target, F.col("CD_REF") == F.col("_target"), "left")
+    pointed = lookup_unique(taxa.select("CD_NOM", "CD_REF"), "CD_REF", target, "_target", hot_keys)
     problem = (
         F.when(F.col("CD_REF").isNull(), "no_accepted_id")
         .when(F.col("_target").isNull(), "unknown_accepted_id")
@@ -144,7 +147,8 @@ def checklist_synonym_index(inputs: Inputs) -> DataFrame:
     """Every registry name, synonyms included, whose accepted taxon is in a published checklist."""
     keys = _checklist_keys(inputs).withColumnRenamed("CD_REF", "_key")
     names = inputs.taxa.select("CD_NOM", "CD_REF", "LB_NOM")
-    return names.join(keys, F.col("CD_REF") == F.col("_key"), "inner").select(
+    joined = lookup_unique(names, "CD_REF", keys, "_key", inputs.hot_keys("taxa", "CD_REF"), how="inner")
+    return joined.select(
         "CD_NOM", "CD_REF", "LB_NOM", "checklist", accepted().alias("accepted")
     )
 

@@ -208,3 +208,16 @@ def test_rows_with_blank_common_name_sort_last_in_group(spark, tmp_path):
     root = release_folder(spark, str(tmp_path), taxa=taxa, territories=[territory(1, "D", "A", "A")])
     order = {r["CD_REF"]: r["position"] for r in jobs.fauna_checklist_order(spark, root).collect()}
     assert sorted(order, key=order.get) == [3, 1, 2]
+
+
+def test_lookup_with_hot_keys_equals_plain_join(spark):
+    from statusfold.operators.joins import lookup_unique
+
+    facts = spark.createDataFrame([(i, k) for i, k in enumerate([1, 1, 1, 2, None, 3, 1])], "ord long, k long")
+    lookup = spark.createDataFrame([(1, "a"), (2, "b")], "_n long, v string")
+    plain = sorted(tuple(r) for r in facts.join(lookup, F.col("k") == F.col("_n"), "left").collect())
+    for hot in ([], [1], [1, None], [3]):
+        got = sorted(tuple(r) for r in lookup_unique(facts, "k", lookup, "_n", hot).collect())
+        assert got == plain
+    inner = sorted(tuple(r) for r in lookup_unique(facts, "k", lookup, "_n", [1], how="inner").collect())
+    assert inner == sorted(t for t in plain if t[2] is not None)

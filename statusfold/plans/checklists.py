@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from statusfold import config
 from statusfold.functions.text import blank_to_null
 from statusfold.operators.filters import checklist_taxa
-from statusfold.operators.ordering import with_position
+from statusfold.operators.ordering import SortKey, with_position
 from statusfold.plans.national import (
     fold_bird_lists,
     fold_families,
@@ -107,14 +107,14 @@ def flora_checklist(inputs: Inputs) -> DataFrame:
     return flora_rows_with_ord(inputs).select(*config.FLORA_LIST_COLUMNS)
 
 
-def fauna_publication_order() -> list[Column]:
+def fauna_publication_order() -> list[SortKey]:
     """By group, then common name with unnamed taxa last, then registry order (code-point text)."""
-    return [F.col("Groupe").asc_nulls_last(), F.col("NOM_VERN").asc_nulls_last(), F.col("ord").asc()]
+    return [SortKey("Groupe", nulls_last=True), SortKey("NOM_VERN", nulls_last=True), SortKey("ord")]
 
 
-def flora_publication_order() -> list[Column]:
+def flora_publication_order() -> list[SortKey]:
     """By scientific name, unnamed last, then registry order."""
-    return [F.col("LB_NOM").asc_nulls_last(), F.col("ord").asc()]
+    return [SortKey("LB_NOM", nulls_last=True), SortKey("ord")]
 
 
 def fauna_checklist_sorted(inputs: Inputs) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import glob
+import io
 import os
 
 import pytest
@@ -108,6 +110,14 @@ def test_release_run_publishes_layers_and_csv(spark, small, tmp_path):
         assert _csv_records(spark, csv_path(root, "flora", layer)) == rows + 1
     listed = spark.read.parquet(f"{root}/flora/Liste")
     assert listed.columns == list(jobs.flora_checklist(spark, small).columns)
+    # Part files joined in name order give one header, then rows in scientific-name order.
+    text_parts = sorted(glob.glob(f"{csv_path(root, 'flora', 'Liste')}/part-*"))
+    content = "".join(open(p, encoding="utf-8").read() for p in text_parts)
+    assert content.startswith('"CD_REF";"LB_NOM"')
+    records = list(csv.reader(io.StringIO(content), delimiter=";"))
+    assert records[0][:2] == ["CD_REF", "LB_NOM"] and len(records) == report["Liste"] + 1
+    names = [r[1] for r in records[1:]]
+    assert names == sorted(names, key=lambda n: (n == "NA", n))
 
 
 def test_rerun_after_stop_leaves_what_one_run_leaves(spark, small, tmp_path):

@@ -43,12 +43,7 @@ def accepted_names(taxa: DataFrame) -> DataFrame:
 
 def checklist_taxa(taxa: DataFrame, kingdom: str, ranks: Sequence[str]) -> DataFrame:
     """Accepted taxa of ``kingdom`` with a rank in ``ranks``, present in mainland France."""
-    return taxa.where(
-        is_value("REGNE", kingdom)
-        & accepted()
-        & is_in("RANG", ranks)
-        & is_in("FR", config.MAINLAND_PRESENCE)
-    )
+    return filter_presence(filter_rank(accepted_names(filter_kingdom(taxa, kingdom)), ranks))
 
 
 def outside_override_scope() -> Column:
@@ -60,3 +55,56 @@ def outside_override_scope() -> Column:
     return ~is_in("CLASSE", config.AURA_OVERRIDE_CLASSES) & is_other_value(
         "GROUP2_INPN", config.AURA_OVERRIDE_GROUP
     )
+
+
+def filter_kingdom(df: DataFrame, kingdom: str) -> DataFrame:
+    """Rows of one kingdom (``Animalia`` or ``Plantae``), in the registry or the status table."""
+    return df.where(is_value("REGNE", kingdom))
+
+
+def filter_rank(taxa: DataFrame, ranks: Sequence[str]) -> DataFrame:
+    """Taxa whose rank code is one of ``ranks``."""
+    return taxa.where(is_in("RANG", ranks))
+
+
+def filter_presence(taxa: DataFrame, codes: Sequence[str] = config.MAINLAND_PRESENCE) -> DataFrame:
+    """Taxa present in mainland France: presence code in ``codes``."""
+    return taxa.where(is_in("FR", codes))
+
+
+def national_statuses(facts: DataFrame, types: Sequence[str], territories: Sequence[str] | None = None) -> DataFrame:
+    """Status lines of the national ``types``; with ``territories``, only lines labelled with one of them."""
+    cond = is_in("LB_TYPE_STATUT", types)
+    if territories is not None:
+        cond = cond & is_in("LB_ADM_TR", territories)
+    return facts.where(cond)
+
+
+def local_statuses(facts: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Regional, departmental or determinance lines, to be scoped to regions afterwards."""
+    return facts.where(is_in("LB_TYPE_STATUT", types))
+
+
+def exclude_value(df: DataFrame, col: str, value: str) -> DataFrame:
+    """Rows whose ``col`` differs from ``value``; NULL rows are dropped too."""
+    return df.where(is_other_value(col, value))
+
+
+def exclude_superseded(facts: DataFrame) -> DataFrame:
+    """Regional red-list facts the newer AURA list does not re-assess (see :func:`outside_override_scope`)."""
+    return facts.where(outside_override_scope())
+
+
+def drop_ungrouped(df: DataFrame, group: str = "Groupe") -> DataFrame:
+    """Rows the group classifier gave a group."""
+    return df.where(F.col(group).isNotNull())
+
+
+def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The published columns, in their published order."""
+    return df.select(*columns)
+
+
+def add_constants(df: DataFrame, values: dict[str, str | None]) -> DataFrame:
+    """Add constant text columns (a NULL value gives a NULL text column)."""
+    return df.withColumns({name: F.lit(v).cast("string") for name, v in values.items()})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statusfold import config
 from statusfold.functions.text import blank_to_null
-from statusfold.operators.filters import checklist_taxa
+from statusfold.operators.filters import checklist_taxa, drop_ungrouped, project_columns
 from statusfold.operators.ordering import SortKey, with_position
 from statusfold.plans.national import (
     fold_bird_lists,
@@ -39,6 +39,18 @@ def flora_checklist_taxa(taxa: DataFrame) -> DataFrame:
     return checklist_taxa(taxa, config.PLANTAE, config.FLORA_RANKS).select(*TAXON_COLUMNS)
 
 
+def attach_statuses(taxa: DataFrame, summaries: list[DataFrame]) -> DataFrame:
+    """Left-join each per-taxon summary on CD_REF: every taxon stays, one row each.
+
+    Summaries hold one row per CD_REF (their NULL-key row matches no taxon),
+    and are already hash-partitioned on CD_REF by their fold.
+    """
+    out = taxa
+    for summary in summaries:
+        out = out.join(summary, "CD_REF", "left")
+    return out
+
+
 def fauna_group() -> Column:
     """Display group of an animal taxon: the first rule that holds, else NULL.
 
@@ -79,10 +91,9 @@ def fauna_rows_with_ord(inputs: Inputs) -> DataFrame:
         inputs.hot_keys("statuses", "CD_REF"),
     )
     birds = fold_bird_lists(inputs.bird_redlists, hot_keys=inputs.hot_keys("bird_redlists", "CD_REF"))
-    joined = taxa.join(national, "CD_REF", "left").join(birds, "CD_REF", "left")
-    cleaned = blank_to_null(joined)
-    grouped = cleaned.withColumn("Groupe", fauna_group()).where(F.col("Groupe").isNotNull())
-    return grouped.select(*config.FAUNA_LIST_COLUMNS, "ord")
+    cleaned = blank_to_null(attach_statuses(taxa, [national, birds]))
+    grouped = drop_ungrouped(cleaned.withColumn("Groupe", fauna_group()))
+    return project_columns(grouped, [*config.FAUNA_LIST_COLUMNS, "ord"])
 
 
 def flora_rows_with_ord(inputs: Inputs) -> DataFrame:
@@ -93,8 +104,8 @@ def flora_rows_with_ord(inputs: Inputs) -> DataFrame:
         config.FLORA_NATIONAL,
         inputs.hot_keys("statuses", "CD_REF"),
     )
-    cleaned = blank_to_null(taxa.join(national, "CD_REF", "left"))
-    return cleaned.select(*config.FLORA_LIST_COLUMNS, "ord")
+    cleaned = blank_to_null(attach_statuses(taxa, [national]))
+    return project_columns(cleaned, [*config.FLORA_LIST_COLUMNS, "ord"])
 
 
 def fauna_checklist(inputs: Inputs) -> DataFrame:

@@ -18,26 +18,30 @@ from pyspark.sql import functions as F
 from statusfold import config
 from statusfold.config import Family
 from statusfold.operators.aggregates import Part, codes, fold_ordered, remarks
-from statusfold.operators.filters import is_in, is_other_value, is_value
+from statusfold.operators.filters import (
+    exclude_value,
+    filter_kingdom,
+    is_in,
+    is_other_value,
+    is_value,
+    national_statuses,
+)
 
 FACT_COLUMNS = ("ord", "CD_REF", "LB_TYPE_STATUT", "LB_ADM_TR", "CODE_STATUT", "RQ_STATUT")
 
 
 def national_fauna_facts(statuses: DataFrame) -> DataFrame:
     """Animal status lines of the four national families, in mainland France or France."""
-    return statuses.where(
-        is_value("REGNE", config.ANIMALIA)
-        & is_in("LB_TYPE_STATUT", [f.status_type for f in config.FAUNA_NATIONAL])
-        & is_in("LB_ADM_TR", config.NATIONAL_TERRITORIES)
+    return national_statuses(
+        filter_kingdom(statuses, config.ANIMALIA),
+        [f.status_type for f in config.FAUNA_NATIONAL],
+        config.NATIONAL_TERRITORIES,
     )
 
 
 def national_flora_facts(statuses: DataFrame) -> DataFrame:
     """Plant status lines of the three national families, whatever the territory."""
-    return statuses.where(
-        is_value("REGNE", config.PLANTAE)
-        & is_in("LB_TYPE_STATUT", [f.status_type for f in config.FLORA_NATIONAL])
-    )
+    return national_statuses(filter_kingdom(statuses, config.PLANTAE), [f.status_type for f in config.FLORA_NATIONAL])
 
 
 def family_condition(family: Family) -> Column:
@@ -83,7 +87,7 @@ def single_family(facts: DataFrame, family: Family, hot_keys: Sequence = ()) ->
 
 def bird_list_rows(bird_redlists: DataFrame) -> DataFrame:
     """Bird red-list lines other than population lines; a NULL rank is dropped too."""
-    return bird_redlists.where(is_other_value("RANG", config.POPULATION_RANK))
+    return exclude_value(bird_redlists, "RANG", config.POPULATION_RANK)
 
 
 def bird_parts(prefix: str) -> list[Part]:

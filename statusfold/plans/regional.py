@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from statusfold import config
 from statusfold.functions.text import blank_to_null, label_value
 from statusfold.operators.aggregates import Part, codes, fold_ordered, flag, remarks
-from statusfold.operators.filters import is_in, is_other_value, is_value, outside_override_scope
+from statusfold.operators.filters import (
+    add_constants,
+    is_in,
+    is_other_value,
+    is_value,
+    local_statuses,
+    outside_override_scope,
+)
 from statusfold.operators.hierarchy import region_bridge
 from statusfold.operators.joins import attach_departments, null_safe_full_merge
 from statusfold.plans.patches import BIRD_PATCH_VALUES, resolved_patch
@@ -48,7 +55,7 @@ def regions_where(inputs: Inputs, test) -> list[str]:
 
 def scoped_facts(inputs: Inputs, kingdoms: Sequence[str], types: Sequence[str]) -> DataFrame:
     """Facts of ``kingdoms`` and status ``types``, each paired once with every region it reaches."""
-    facts = inputs.statuses.where(is_in("REGNE", kingdoms) & is_in("LB_TYPE_STATUT", types))
+    facts = local_statuses(inputs.statuses.where(is_in("REGNE", kingdoms)), types)
     b = bridge(inputs)
     return facts.join(b, facts["LB_ADM_TR"] == b["label"], "inner").drop("label")
 
@@ -156,9 +163,8 @@ def lrr_birds_other_regions(inputs: Inputs) -> DataFrame:
 
 
 def _with_blank_seasons(df: DataFrame) -> DataFrame:
-    for c in ("LRR_H", "LRR_H_det", "LRR_P", "LRR_P_det"):
-        df = df.withColumn(c, F.lit(None).cast("string"))
-    return df
+    # Registry lists do not split wintering and passage birds: those columns stay empty.
+    return add_constants(df, {c: None for c in ("LRR_H", "LRR_H_det", "LRR_P", "LRR_P_det")})
 
 
 def _znieff(inputs: Inputs, kingdom: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Row predicates of the registries, written as plain Column expressions.
 
 All comparisons are exact (case, accents and Unicode form matter) and a
-NULL never matches a value, so each predicate is wrapped to be false, not
-NULL, on missing data. Catalyst pushes them down to the Parquet scan.
+NULL never matches a value. The predicates are plain SQL comparisons, so
+they are NULL on missing data, which a filter drops; kept plain, Catalyst
+pushes them into the Parquet scan (``PushedFilters``). Where a predicate is
+negated, the NULL case is spelled out so that negation cannot keep or
+lose NULL rows by accident.
 """
 
 from __future__ import annotations
@@ -13,27 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statusfold import config
-from statusfold.operators.joins import in_values
 
 
 def is_value(col: str, value: str) -> Column:
-    """``col = value``; false when ``col`` is NULL."""
-    return F.coalesce(F.col(col) == F.lit(value), F.lit(False))
+    """``col = value`` (NULL when ``col`` is NULL, so a filter drops the row)."""
+    return F.col(col) == F.lit(value)
 
 
 def is_other_value(col: str, value: str) -> Column:
-    """``col <> value``; false when ``col`` is NULL, so NULL rows are dropped too."""
-    return F.coalesce(F.col(col) != F.lit(value), F.lit(False))
+    """``col <> value``; a NULL ``col`` is dropped by a filter too."""
+    return F.col(col) != F.lit(value)
 
 
 def is_in(col: str, values: Sequence[str]) -> Column:
-    """``col IN values``; false when ``col`` is NULL."""
-    return in_values(F.col(col), values)
+    """``col IN values`` (NULL when ``col`` is NULL)."""
+    return F.col(col).isin(list(values))
 
 
 def accepted(col_nom: str = "CD_NOM", col_ref: str = "CD_REF") -> Column:
     """The name is accepted: its accepted id is its own id (a NULL id is not accepted)."""
-    return F.coalesce(F.col(col_ref) == F.col(col_nom), F.lit(False))
+    return F.col(col_ref) == F.col(col_nom)
 
 
 def accepted_names(taxa: DataFrame) -> DataFrame:
@@ -52,9 +54,9 @@ def outside_override_scope() -> Column:
     The newer list re-assesses birds, mammals, amphibians and reptiles: a
     NULL class stays in the registry's care, a NULL vernacular group does not.
     """
-    return ~is_in("CLASSE", config.AURA_OVERRIDE_CLASSES) & is_other_value(
-        "GROUP2_INPN", config.AURA_OVERRIDE_GROUP
-    )
+    superseded_class = F.coalesce(is_in("CLASSE", config.AURA_OVERRIDE_CLASSES), F.lit(False))
+    kept_group = F.coalesce(is_other_value("GROUP2_INPN", config.AURA_OVERRIDE_GROUP), F.lit(False))
+    return ~superseded_class & kept_group
 
 
 def filter_kingdom(df: DataFrame, kingdom: str) -> DataFrame:

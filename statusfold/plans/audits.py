@@ -107,7 +107,7 @@ def status_label_audit(statuses: DataFrame) -> DataFrame:
     """Each (type code, type label) with its line count, whether the checklists use it, and
     which used label it misspells (same text once in NFC form and lower case)."""
     counted = statuses.groupBy("CD_TYPE_STATUT", "LB_TYPE_STATUT").agg(F.count(F.lit(1)).alias("rows"))
-    used = is_in("LB_TYPE_STATUT", config.USED_STATUS_TYPES)
+    used = F.coalesce(is_in("LB_TYPE_STATUT", config.USED_STATUS_TYPES), F.lit(False))
     return counted.select(
         "CD_TYPE_STATUT",
         "LB_TYPE_STATUT",

@@ -183,3 +183,38 @@ def fold_ordered(
         out.append(F.col(f"_n{fam_index[family]}").cast("bigint").alias(name))
     return folded.select(*out)
 
+
+
+def concat_codes(df: DataFrame, keys: Sequence[str], col: str, sep: str = ", ", order: str = "ord") -> DataFrame:
+    """One row per ``keys`` with ``col`` joined in source order, repeats kept, NULL written ``NA``."""
+    return fold_ordered(df, keys, order, {"rows": None}, [codes(col, "rows", F.col(col), sep)])
+
+
+def concat_distinct_codes(df: DataFrame, keys: Sequence[str], col: str, sep: str = ", ", order: str = "ord") -> DataFrame:
+    """As :func:`concat_codes`, keeping the first occurrence of each code."""
+    return fold_ordered(df, keys, order, {"rows": None}, [codes(col, "rows", F.col(col), sep, distinct=True)])
+
+
+def concat_remarks(df: DataFrame, keys: Sequence[str], col: str, sep: str = ", ", order: str = "ord") -> DataFrame:
+    """One row per ``keys`` with the non-blank ``col`` values joined in source order; ``''`` when none."""
+    return fold_ordered(df, keys, order, {"rows": None}, [remarks(col, "rows", F.col(col), sep)])
+
+
+def concat_distinct_remarks(
+    df: DataFrame, keys: Sequence[str], col: str, sep: str = " ; ", order: str = "ord"
+) -> DataFrame:
+    """As :func:`concat_remarks`, keeping the first occurrence of each remark."""
+    return fold_ordered(df, keys, order, {"rows": None}, [remarks(col, "rows", F.col(col), sep, distinct=True)])
+
+
+def presence_flag(df: DataFrame, keys: Sequence[str], name: str, value: str = config.ZNIEFF_FLAG) -> DataFrame:
+    """One row per ``keys`` present in ``df``, flagged with the constant ``value``; there is no "no" value."""
+    return df.select(*keys).distinct().withColumn(name, F.lit(value))
+
+
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates; a column missing from a frame is NULL there."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from statusfold import config
-from statusfold.operators.aggregates import codes, fold_ordered, remarks
+from statusfold.operators.aggregates import codes, fold_ordered, remarks, union_by_name
 from statusfold.operators.filters import accepted, is_in, is_value, outside_override_scope
 from statusfold.operators.joins import lookup_unique
 from statusfold.plans import checklists, regional
@@ -163,7 +163,7 @@ def regional_taxa_outside_checklist(inputs: Inputs) -> DataFrame:
         pairs = table.select("REGION", "CD_REF").where(F.col("CD_REF").isNotNull()).distinct()
         missing = pairs.join(listed.select("CD_REF"), "CD_REF", "left_anti")
         out.append(missing.select(F.lit(dataset).alias("dataset"), "REGION", "CD_REF"))
-    return out[0].unionByName(out[1])
+    return union_by_name(out)
 
 
 def taxa_without_national_status(inputs: Inputs) -> DataFrame:
@@ -180,7 +180,7 @@ def taxa_without_national_status(inputs: Inputs) -> DataFrame:
         for c in cols:
             none = none & F.col(c).isNull()
         out.append(table.where(none).select(F.lit(dataset).alias("dataset"), "CD_REF", "LB_NOM"))
-    return out[0].unionByName(out[1])
+    return union_by_name(out)
 
 
 def regional_fact_scope(inputs: Inputs) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statusfold.functions.text import whole_number
+from statusfold.operators.aggregates import union_by_name
 from statusfold.operators.joins import resolve_names
 from statusfold.sources.tables import Inputs
 
@@ -36,8 +37,7 @@ def patch_lines(inputs: Inputs, patch: str) -> DataFrame:
 
 
 def _cited_names(inputs: Inputs) -> DataFrame:
-    frames = [patch_lines(inputs, p).select("CD_NOM") for p in PATCHES]
-    cited = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    cited = union_by_name([patch_lines(inputs, p).select("CD_NOM") for p in PATCHES])
     return cited.where(F.col("CD_NOM").isNotNull()).distinct()
 
 
@@ -74,10 +74,7 @@ def resolve_patch_synonyms(inputs: Inputs) -> DataFrame:
                 (F.col("CD_NOM") != F.col("CD_REF")).alias("is_synonym"),
             )
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_by_name(frames)
 
 
 def unresolved_patch_names(inputs: Inputs) -> DataFrame:
@@ -99,10 +96,7 @@ def unresolved_patch_names(inputs: Inputs) -> DataFrame:
                 reason.alias("reason"),
             )
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_by_name(frames)
 
 
 def duplicate_patch_taxa(inputs: Inputs) -> DataFrame:

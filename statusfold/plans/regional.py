@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from statusfold import config
 from statusfold.functions.text import blank_to_null, label_value
-from statusfold.operators.aggregates import Part, codes, fold_ordered, flag, remarks
+from statusfold.operators.aggregates import Part, codes, flag, fold_ordered, remarks, union_by_name
 from statusfold.operators.filters import (
     add_constants,
     is_in,
@@ -201,7 +201,7 @@ def lrr_fauna_aura(inputs: Inputs) -> DataFrame:
     registry = _single(
         inputs, config.ANIMALIA, [config.LRR], lrr_aura_registry_condition(), "LRR", lrr_parts()
     )
-    return registry.unionByName(lrr_aura_patch_rows(inputs))
+    return union_by_name([registry, lrr_aura_patch_rows(inputs)])
 
 
 def lrr_birds_aura(inputs: Inputs) -> DataFrame:
@@ -233,17 +233,17 @@ def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
     plain = folded.where(~is_patched)
     in_patched = folded.where(is_patched)
 
-    lrr_side = in_patched.where(F.col("LRR").isNotNull()).select(*KEYS, "LRR", "LRR_det").unionByName(
-        lrr_aura_patch_rows(inputs)
+    lrr_side = union_by_name(
+        [in_patched.where(F.col("LRR").isNotNull()).select(*KEYS, "LRR", "LRR_det"), lrr_aura_patch_rows(inputs)]
     )
     other_side = in_patched.where(F.col("PR").isNotNull() | F.col("ZNIEFF").isNotNull()).select(
         *KEYS, "PR", "PR_det", "ZNIEFF", "ZNIEFF_det"
     )
-    bird_side = lrr_birds_aura(inputs).unionByName(lrr_birds_paca(inputs))
+    bird_side = union_by_name([lrr_birds_aura(inputs), lrr_birds_paca(inputs)])
     merged = null_safe_full_merge([lrr_side, other_side, bird_side], KEYS)
 
-    rows = plain.select(*config.FAUNA_REGION_COLUMNS).unionByName(
-        merged.select(*config.FAUNA_REGION_COLUMNS)
+    rows = union_by_name(
+        [plain.select(*config.FAUNA_REGION_COLUMNS), merged.select(*config.FAUNA_REGION_COLUMNS)]
     )
     return blank_to_null(rows)
 
@@ -306,7 +306,7 @@ def flora_regional_statuses(inputs: Inputs) -> DataFrame:
     folded = _fold(inputs, facts, families, parts)
     pd = pd_flora_by_region(inputs)
     # Each side holds at most one row per key, so the full merge is a union folded per key.
-    both = folded.unionByName(pd, allowMissingColumns=True)
+    both = union_by_name([folded, pd])
     value_cols = [c for c in config.FLORA_REGION_COLUMNS if c not in KEYS]
     merged = both.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in value_cols])
     return blank_to_null(merged.select(*config.FLORA_REGION_COLUMNS))

@@ -221,3 +221,16 @@ def test_lookup_with_hot_keys_equals_plain_join(spark):
         assert got == plain
     inner = sorted(tuple(r) for r in lookup_unique(facts, "k", lookup, "_n", [1], how="inner").collect())
     assert inner == sorted(t for t in plain if t[2] is not None)
+
+
+def test_named_folds(spark):
+    from statusfold.operators.aggregates import (
+        concat_codes, concat_distinct_codes, concat_distinct_remarks, concat_remarks, presence_flag)
+
+    df = spark.createDataFrame([(1, 1, "b"), (1, 2, "a"), (1, 3, "b"), (1, 4, None), (1, 5, "")],
+                               "k long, ord long, v string")
+    assert concat_codes(df, ["k"], "v").collect()[0]["v"] == "b, a, b, NA, "
+    assert concat_distinct_codes(df, ["k"], "v").collect()[0]["v"] == "b, a, NA, "
+    assert concat_remarks(df, ["k"], "v").collect()[0]["v"] == "b, a, b"
+    assert concat_distinct_remarks(df, ["k"], "v").collect()[0]["v"] == "b ; a"
+    assert [tuple(r) for r in presence_flag(df, ["k"], "z").collect()] == [(1, "Oui")]

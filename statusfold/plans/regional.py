@@ -215,11 +215,20 @@ def lrr_birds_paca(inputs: Inputs) -> DataFrame:
 
 
 def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
-    """Regional fauna table: protection, red lists by season and determinance, patches applied."""
+    """Regional fauna table: protection, red lists by season and determinance, patches applied.
+
+    One fold gives, per (REGION, CD_REF), the families that have at most one
+    row per key: protection, determinance, the registry red list of regions
+    outside Auvergne-Rhône-Alpes and the registry birds of unpatched regions.
+    Those rows are final for unpatched regions. In patched regions the red
+    list (registry facts left by the override, plus the newer list's lines)
+    and the bird patch lines may hold several rows per key, so only these
+    regions go through null-safe full outer joins, each fact still folded once.
+    """
     facts = scoped_facts(inputs, [config.ANIMALIA], [config.LRR, config.PR, config.ZNIEFF])
     families = {
         "PR": pr_condition(),
-        "LRR": lrr_registry_condition() | lrr_aura_registry_condition(),
+        "LRR": lrr_registry_condition(),
         "LRR_N": birds_registry_condition(),
         "ZNIEFF": znieff_condition(),
     }
@@ -230,21 +239,23 @@ def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
         inputs, lambda r: r["bird_source"] != "registry" or r["lrr_source"] != "registry"
     )
     is_patched = F.col("REGION").isin(patched_regions) if patched_regions else F.lit(False)
-    plain = folded.where(~is_patched)
-    in_patched = folded.where(is_patched)
-
-    lrr_side = union_by_name(
-        [in_patched.where(F.col("LRR").isNotNull()).select(*KEYS, "LRR", "LRR_det"), lrr_aura_patch_rows(inputs)]
+    plain = folded.where(~is_patched).select(*config.FAUNA_REGION_COLUMNS)
+    # Patched regions take their birds from a patch, so the registry bird columns are empty there.
+    single = folded.where(is_patched).select(
+        *KEYS, "PR", "PR_det", F.col("LRR").alias("_lrr"), F.col("LRR_det").alias("_lrr_det"),
+        "ZNIEFF", "ZNIEFF_det",
     )
-    other_side = in_patched.where(F.col("PR").isNotNull() | F.col("ZNIEFF").isNotNull()).select(
-        *KEYS, "PR", "PR_det", "ZNIEFF", "ZNIEFF_det"
+    aura_registry = _single(
+        inputs, config.ANIMALIA, [config.LRR], lrr_aura_registry_condition(), "LRR", lrr_parts()
     )
-    bird_side = union_by_name([lrr_birds_aura(inputs), lrr_birds_paca(inputs)])
-    merged = null_safe_full_merge([lrr_side, other_side, bird_side], KEYS)
-
-    rows = union_by_name(
-        [plain.select(*config.FAUNA_REGION_COLUMNS), merged.select(*config.FAUNA_REGION_COLUMNS)]
+    lrr_lines = union_by_name([aura_registry, lrr_aura_patch_rows(inputs)])
+    bird_lines = union_by_name([lrr_birds_aura(inputs), lrr_birds_paca(inputs)])
+    merged = null_safe_full_merge([lrr_lines, single, bird_lines], KEYS)
+    # A region's red list comes either from the override (AURA) or from the registry fold.
+    merged = merged.withColumns(
+        {"LRR": F.coalesce("LRR", "_lrr"), "LRR_det": F.coalesce("LRR_det", "_lrr_det")}
     )
+    rows = union_by_name([plain, merged.select(*config.FAUNA_REGION_COLUMNS)])
     return blank_to_null(rows)
 
 

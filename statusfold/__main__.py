@@ -1,6 +1,6 @@
 """Command line: publish a release, or run one job and write its rows.
 
-    spark-submit --py-files statusfold.zip -m statusfold release fauna IN_DIR OUT_DIR
+    spark-submit --py-files statusfold.zip statusfold/__main__.py release fauna IN_DIR OUT_DIR
     python -m statusfold run fauna_checklist IN_DIR OUT_PATH [--format parquet|csv]
 
 The Spark session comes from the launcher (``spark-submit`` settings); release

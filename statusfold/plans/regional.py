@@ -44,13 +44,21 @@ def bridge(inputs: Inputs) -> DataFrame:
     return inputs.dimension("region_bridge", lambda i: region_bridge(i.territories))
 
 
-def _bridge_rows(inputs: Inputs) -> list:
-    return inputs.dimension_rows("region_bridge", lambda i: region_bridge(i.territories))
-
-
 def regions_where(inputs: Inputs, test) -> list[str]:
     """Sorted names of the former regions whose routing row passes ``test`` (a small fixed list)."""
-    return sorted({r["REGION"] for r in _bridge_rows(inputs) if test(r)})
+    return sorted({r["REGION"] for r in _routing_rows(inputs) if test(r)})
+
+
+def _routing_rows(inputs: Inputs) -> list:
+    # One row per former region: read off the in-memory bridge, or one small distinct collect.
+    bridge(inputs)
+    rows = inputs.memory_rows("region_bridge")
+    if rows is None:
+        return inputs.dimension_rows(
+            "region_routing",
+            lambda i: bridge(i).select("REGION", "reg", "bird_source", "lrr_source").distinct(),
+        )
+    return rows
 
 
 def scoped_facts(inputs: Inputs, kingdoms: Sequence[str], types: Sequence[str]) -> DataFrame:

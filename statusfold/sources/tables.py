@@ -112,6 +112,10 @@ class Inputs:
         frame, rows = self._dims[name]
         return rows if rows is not None else frame.collect()
 
+    def memory_rows(self, name: str) -> list | None:
+        """The in-memory rows of a loaded dimension, or None when it stayed distributed."""
+        return self._dims[name][1] if name in self._dims else None
+
     def _load_dimension(self, name: str, build) -> None:
         from statusfold.operators.joins import local_frame, small_rows
 

@@ -343,3 +343,8 @@ def european_csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """The national bird red lists rendered as the published CSV text, line by line."""
     birds = _open(spark, input_dir).bird_redlists
     return csv.european_csv(birds, [F.col("ord").asc()])
+
+
+def regional_status_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows and distinct taxa per dataset, former region and regional status column."""
+    return audits.regional_status_counts(_open(spark, input_dir))

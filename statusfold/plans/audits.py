@@ -206,3 +206,29 @@ def aura_superseded_facts(inputs: Inputs) -> DataFrame:
         & ~outside_override_scope()
     )
     return facts.where(replaced).select("REGION", "ord", "CD_REF", "CLASSE", "GROUP2_INPN")
+
+
+FAUNA_STATUS_CODES = ("PR", "LRR", "LRR_N", "LRR_H", "LRR_P", "ZNIEFF")
+FLORA_STATUS_CODES = ("PR", "LRR", "PD", "ZNIEFF")
+
+
+def regional_status_counts(inputs: Inputs) -> DataFrame:
+    """Per dataset, former region and status column: rows holding a value and distinct taxa among them.
+
+    A release check: a region whose counts collapse between releases points
+    at a renamed territory label or a type label that changed spelling.
+    """
+    frames = []
+    for dataset, table, columns in (
+        ("fauna", regional.fauna_regional_statuses(inputs), FAUNA_STATUS_CODES),
+        ("flora", regional.flora_regional_statuses(inputs), FLORA_STATUS_CODES),
+    ):
+        long = table.select("REGION", "CD_REF", *columns).unpivot(
+            ["REGION", "CD_REF"], list(columns), "column", "value"
+        )
+        frames.append(long.where(F.col("value").isNotNull()).withColumn("dataset", F.lit(dataset)))
+    return (
+        union_by_name(frames)
+        .groupBy("dataset", "REGION", "column")
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("CD_REF").alias("taxa"))
+    )

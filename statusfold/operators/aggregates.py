@@ -5,10 +5,11 @@ per taxon with the codes and remarks of each status family joined in
 source order (column ``ord``). :func:`fold_ordered` does that for any number
 of families in a single aggregation, so several families share one shuffle.
 
-Hot keys (see :mod:`statusfold.operators.skew`) take a two-level path: their
-rows are first folded per range of ``ord`` on many tasks, and the partial
-results are then joined in range order, which gives exactly the same text as
-the one-level fold while no task sees more than one range of a hot group.
+When hot keys are known (see :mod:`statusfold.operators.skew`) the fold has
+two levels: rows of hot keys are first folded per range of ``ord`` on many
+tasks (other keys form a single partial), and the partial results are then
+joined in range order. That gives exactly the same text as the one-level
+fold, while no task sees more than one range of a hot group.
 """
 
 from __future__ import annotations
@@ -136,13 +137,12 @@ def fold_ordered(
 
     items = item_exprs(staged)
     if hot_keys and hot_column:
+        # One pass over the input: rows of hot keys get their ord range as a
+        # bucket, other rows bucket -1, so a cold group stays one partial.
         bucket_rows = int_setting(df.sparkSession, config.BUCKET_ROWS_KEY, config.DEFAULT_BUCKET_ROWS)
         hot = is_hot(F.col(hot_column), list(hot_keys))
-        cold = level_one(items.where(~hot), keys)
-        partial = level_one(
-            items.where(hot).withColumn("_bucket", F.floor(F.col("_ord") / F.lit(bucket_rows))),
-            keys + ["_bucket"],
-        )
+        bucket = F.when(hot, F.floor(F.col("_ord") / F.lit(bucket_rows))).otherwise(F.lit(-1)).cast("long")
+        partial = level_one(items.withColumn("_bucket", bucket), keys + ["_bucket"])
         merge = [F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(fam_names))]
         for j, part in enumerate(parts):
             if part.flag:
@@ -159,7 +159,7 @@ def fold_ordered(
                 )
             else:
                 merge.append(_ordered_text(f"_p{j}", "_bucket", part.sep).alias(f"_p{j}"))
-        folded = cold.unionByName(partial.groupBy(*keys).agg(*merge))
+        folded = partial.groupBy(*keys).agg(*merge)
     else:
         folded = level_one(items, keys)
 

@@ -89,29 +89,30 @@ def lookup_unique(
     lookup_key: str,
     hot_keys: Sequence = (),
     how: str = "left",
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, whose ``lookup_key`` values are unique (``how``: left or inner).
 
-    Facts of a hot key would all meet in one task of a shuffled join, so
-    they take a broadcast copy of the lookup rows of the hot keys instead
-    (at most one row per hot key, a proven bound); facts with a NULL key can
-    match nothing and skip the shuffle; the rest shuffle as usual.
+    Facts of a hot key (and facts with a NULL key, which match nothing) would
+    all meet in one task of the shuffled join, so they are salted: each gets
+    a salt from a hash of its own columns (stable across task retries), and
+    the lookup row of each hot key is copied once per salt. Other keys keep
+    salt 0. The input is read once and no task holds a whole hot key.
     """
     cond = F.col(key) == F.col(lookup_key)
     values = [k for k in hot_keys if k is not None]
-    keyed = facts.where(F.col(key).isNotNull())
-    parts = []
-    if values:
-        hot = is_hot(F.col(key), values)
-        hot_lookup = F.broadcast(lookup.where(F.col(lookup_key).isin(values)))
-        parts.append(keyed.where(hot).join(hot_lookup, cond, how))
-        parts.append(keyed.where(~hot).join(lookup, cond, how))
-    else:
-        parts.append(keyed.join(lookup, cond, how))
-    if how == "left":
-        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields]
-        parts.append(facts.where(F.col(key).isNull()).select("*", *missing))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if not values:
+        return facts.join(lookup, cond, how)
+    if salts is None:
+        salts = int_setting(facts.sparkSession, config.SALTS_KEY, config.DEFAULT_SALTS)
+    spread = is_hot(F.col(key), values) | F.col(key).isNull()
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted = facts.withColumn(
+        "_salt", F.when(spread, F.pmod(row_hash, F.lit(salts).cast("long"))).otherwise(F.lit(0).cast("long"))
+    )
+    copies = F.when(
+        is_hot(F.col(lookup_key), values), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    replicated = lookup.withColumn("_lookup_salt", F.explode(copies))
+    joined = salted.join(replicated, cond & (F.col("_salt") == F.col("_lookup_salt")), how)
+    return joined.drop("_salt", "_lookup_salt")

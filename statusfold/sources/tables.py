@@ -54,8 +54,13 @@ SCHEMAS: dict[str, T.StructType] = {
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of the release folder ``root`` with its declared column types."""
-    # The declared schema spares Spark a footer read to infer it; columns are matched by name.
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    schema = SCHEMAS[name]
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    absent = [f.name for f in schema.fields if f.name not in df.columns]
+    if absent:
+        raise ValueError(f"table {name} under {root} lacks columns: {', '.join(absent)}")
+    # Columns are taken by name and cast to the declared types (an int id file still reads as long).
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Inputs:

@@ -234,3 +234,11 @@ def test_named_folds(spark):
     assert concat_remarks(df, ["k"], "v").collect()[0]["v"] == "b, a, b"
     assert concat_distinct_remarks(df, ["k"], "v").collect()[0]["v"] == "b ; a"
     assert [tuple(r) for r in presence_flag(df, ["k"], "z").collect()] == [(1, "Oui")]
+
+
+def test_table_reader_rejects_a_table_without_a_declared_column(spark, tmp_path):
+    from statusfold.sources.tables import read_table
+
+    spark.range(2).withColumnRenamed("id", "ord").write.parquet(f"{tmp_path}/territories.parquet")
+    with pytest.raises(ValueError, match="dep"):
+        read_table(spark, str(tmp_path), "territories")

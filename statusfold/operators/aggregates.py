@@ -184,7 +184,6 @@ def fold_ordered(
     return folded.select(*out)
 
 
-
 def concat_codes(df: DataFrame, keys: Sequence[str], col: str, sep: str = ", ", order: str = "ord") -> DataFrame:
     """One row per ``keys`` with ``col`` joined in source order, repeats kept, NULL written ``NA``."""
     return fold_ordered(df, keys, order, {"rows": None}, [codes(col, "rows", F.col(col), sep)])

@@ -35,16 +35,12 @@ def region_label_bridge(territories: DataFrame) -> DataFrame:
     Scope ``region``: the former region's own name and its current region's
     name (once when they are equal). Scope ``department``: each of its departments.
     """
-    hierarchy = region_hierarchy(territories)
-    regions = hierarchy.select(
-        "REGION", F.explode(F.array_distinct(F.array("REGION", "reg"))).alias("label")
-    ).withColumn("scope", F.lit(REGION_SCOPE))
-    departments = (
-        territories.select(F.col("anc_reg").alias("REGION"), F.col("dep").alias("label"))
-        .distinct()
-        .withColumn("scope", F.lit(DEPARTMENT_SCOPE))
+    bridge = region_bridge(territories)
+    regions = bridge.where(F.col("via_region")).select("REGION", "label", F.lit(REGION_SCOPE).alias("scope"))
+    departments = bridge.where(F.col("via_department")).select(
+        "REGION", "label", F.lit(DEPARTMENT_SCOPE).alias("scope")
     )
-    return regions.unionByName(departments).distinct()
+    return regions.unionByName(departments)
 
 
 def _routing_columns(region: Column, reg: Column) -> list[Column]:

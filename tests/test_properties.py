@@ -91,3 +91,16 @@ def test_fold_matches_brute_force(spark, rows, split):
     finally:
         spark.conf.unset(config.BUCKET_ROWS_KEY)
     assert {r["k"]: (r["c"], r["d"], r["r"]) for r in got} == _brute_force(data)
+
+
+def test_positions_are_exact_on_shuffled_input(spark):
+    # Enough rows that range bounds come from a sample, behind a shuffle whose row order varies.
+    from statusfold.operators.ordering import with_position
+
+    base = spark.range(300_000).select((F.col("id") * 7919 % 300_007).alias("k"), F.col("id"))
+    grouped = base.groupBy("k").agg(F.min("id").alias("id"))
+    placed = with_position(grouped, [F.col("k")])
+    rows = placed.select("k", "position").collect()
+    assert sorted(r["position"] for r in rows) == list(range(1, len(rows) + 1))
+    assert all(a["k"] < b["k"] for a, b in zip(sorted(rows, key=lambda r: r["position"]),
+                                               sorted(rows, key=lambda r: r["position"])[1:]))

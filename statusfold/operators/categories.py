@@ -27,10 +27,18 @@ def levels_of_long(long: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Levels of a long frame of (group..., column, value) rows."""
     group = list(group)
     distinct = long.where(F.col("value").isNotNull()).distinct()
+    # Values per coded column: one small row per column, in the same (code-point) order
+    # as the sort below, give the position at which each column's values start.
+    counts = distinct.groupBy(*group, "column").agg(F.count(F.lit(1)).alias("_n")).collect()
+    counts.sort(key=lambda r: tuple(str(r[c]).encode("utf-8") for c in [*group, "column"]))
+    starts, running = [], 0
+    for r in counts:
+        starts.append(tuple(r[c] for c in [*group, "column"]) + (running,))
+        running += r["_n"]
+    schema = ", ".join(f"`{c}` string" for c in [*group, "column"]) + ", _start long"
+    start_table = long.sparkSession.createDataFrame(starts, schema)
     order = [F.col(c).asc() for c in group] + [F.col("column").asc(), F.col("value").asc()]
     placed = with_position(distinct, order)
-    # One row per coded column: small, bounded by the number of columns.
-    firsts = placed.groupBy(*group, "column").agg(F.min("position").alias("_first"))
-    return placed.join(F.broadcast(firsts), [*group, "column"]).select(
-        *group, "column", "value", (F.col("position") - F.col("_first") + 1).cast("int").alias("level")
+    return placed.join(F.broadcast(start_table), [*group, "column"]).select(
+        *group, "column", "value", (F.col("position") - F.col("_start")).cast("int").alias("level")
     )

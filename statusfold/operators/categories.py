@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statusfold.operators.ordering import with_position
+from statusfold.operators.ordering import numbered_partitions, partition_offsets
 
 
 def category_levels(df: DataFrame, columns: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
@@ -26,19 +26,23 @@ def category_levels(df: DataFrame, columns: Sequence[str], group: Sequence[str]
 def levels_of_long(long: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Levels of a long frame of (group..., column, value) rows."""
     group = list(group)
+    keys = [*group, "column"]
     distinct = long.where(F.col("value").isNotNull()).distinct()
-    # Values per coded column: one small row per column, in the same (code-point) order
-    # as the sort below, give the position at which each column's values start.
-    counts = distinct.groupBy(*group, "column").agg(F.count(F.lit(1)).alias("_n")).collect()
-    counts.sort(key=lambda r: tuple(str(r[c]).encode("utf-8") for c in [*group, "column"]))
-    starts, running = [], 0
+    order = [F.col(c).asc() for c in keys] + [F.col("value").asc()]
+    ranged, counts = numbered_partitions(distinct, order, count_by=keys)
+    # Values per coded column, in the same code-point order as the sort, give the
+    # number of values before each column; one small row per partition and column.
+    per_column: dict[tuple, int] = {}
     for r in counts:
-        starts.append(tuple(r[c] for c in [*group, "column"]) + (running,))
-        running += r["_n"]
-    schema = ", ".join(f"`{c}` string" for c in [*group, "column"]) + ", _start long"
-    start_table = long.sparkSession.createDataFrame(starts, schema)
-    order = [F.col(c).asc() for c in group] + [F.col("column").asc(), F.col("value").asc()]
-    placed = with_position(distinct, order)
-    return placed.join(F.broadcast(start_table), [*group, "column"]).select(
-        *group, "column", "value", (F.col("position") - F.col("_start")).cast("int").alias("level")
-    )
+        k = tuple(r[c] for c in keys)
+        per_column[k] = per_column.get(k, 0) + r["_n"]
+    before, running = [], 0
+    for k in sorted(per_column, key=lambda t: tuple(str(v).encode("utf-8") for v in t)):
+        before.append((*k, running))
+        running += per_column[k]
+    schema = ", ".join(f"`{c}` string" for c in keys) + ", _before long"
+    spark = long.sparkSession
+    before_table = F.broadcast(spark.createDataFrame(before or [tuple([""] * len(keys)) + (0,)], schema))
+    placed = ranged.join(partition_offsets(spark, counts), "_part").join(before_table, keys)
+    level = F.col("_off") + F.col("_local") + F.lit(1) - F.col("_before")
+    return placed.select(*group, "column", "value", level.cast("int").alias("level"))

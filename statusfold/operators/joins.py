@@ -15,7 +15,7 @@ from statusfold.session import int_setting
 def small_rows(df: DataFrame, max_rows: int | None = None) -> list | None:
     """The rows of ``df`` if it provably holds at most ``max_rows`` rows, else None.
 
-    Meant for small dimensions derived from fixed reference tables (the
+    Meant for small dimensions derived from fixed lookup tables (the
     territory hierarchy) or from short patch lists: they are computed once
     and reused by every join of a run.
     """

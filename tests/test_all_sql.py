@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from statusfold import jobs
-from statusfold.plans.reference_sql import statements
+from statusfold.plans.sql_statements import statements
 from tests.conftest import duck_views, rows_of, sql_rows
 
 NAMES = sorted(n for n in statements() if hasattr(jobs, n))

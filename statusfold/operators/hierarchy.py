@@ -35,12 +35,13 @@ def region_label_bridge(territories: DataFrame) -> DataFrame:
     Scope ``region``: the former region's own name and its current region's
     name (once when they are equal). Scope ``department``: each of its departments.
     """
-    bridge = region_bridge(territories)
-    regions = bridge.where(F.col("via_region")).select("REGION", "label", F.lit(REGION_SCOPE).alias("scope"))
-    departments = bridge.where(F.col("via_department")).select(
-        "REGION", "label", F.lit(DEPARTMENT_SCOPE).alias("scope")
+    scopes = F.array(
+        F.when(F.col("via_region"), F.lit(REGION_SCOPE)),
+        F.when(F.col("via_department"), F.lit(DEPARTMENT_SCOPE)),
+    )
+    return region_bridge(territories).select(
+        "REGION", "label", F.explode(F.array_compact(scopes)).alias("scope")
     )
-    return regions.unionByName(departments)
 
 
 def _routing_columns(region: Column, reg: Column) -> list[Column]:

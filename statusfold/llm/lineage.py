@@ -1,0 +1,20 @@
+"""Cutting the lineage of intermediate tables on storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Use the folder named in ``spark.checkpoint.dir``; where it is unset, one in the warehouse."""
+    if spark.sparkContext.getCheckpointDir():
+        return
+    found = spark.conf.get("spark.checkpoint.dir", None)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(found or f"{warehouse}/_checkpoints")
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, safe against lost executors."""
+    ensure_checkpoint_folder(df.sparkSession)
+    return df.checkpoint()

@@ -22,6 +22,10 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 _bytes = np.arange(256)
 IS_SPACE = (_bytes == 0x20) | ((_bytes >= 0x09) & (_bytes <= 0x0D))
+#: ASCII letters and digits, and all bytes of other letters.
+IS_WORD = (
+    ((_bytes >= 48) & (_bytes <= 57)) | ((_bytes >= 65) & (_bytes <= 90)) | ((_bytes >= 97) & (_bytes <= 122)) | (_bytes >= 128)
+)
 LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
 
 
@@ -103,9 +107,17 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
-def words_of(texts: Texts) -> Words:
-    """Hashes of the words between white space."""
-    starts, ends, bounds = texts.spans(~IS_SPACE[texts.data])
+def lower_accents(texts: Texts) -> Texts:
+    """Lower-case the accented capitals of Latin-1, which UTF-8 writes as 0xC3 and a second byte."""
+    data = texts.data
+    capital = np.zeros(len(data), bool)
+    capital[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    return Texts(texts.first, np.where(capital, data + np.uint8(32), data), texts.offsets)
+
+
+def words_of(texts: Texts, inside: np.ndarray = ~IS_SPACE) -> Words:
+    """Hashes of the words: runs of bytes that ``inside`` marks, by default all between white space."""
+    starts, ends, bounds = texts.spans(inside[texts.data])
     return Words(hash_between(texts.running_hash(), starts, ends), bounds)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from statusfold.llm.components import components
 from statusfold.llm.lineage import cut
-from statusfold.llm.text_arrays import mix, shingles_of, slices, words_of
+from statusfold.llm.text_arrays import Words, distinct, mix, shingles_of, slices, words_of
 
 WIDTH = 5
 #: The similarity asked for, as a fraction: 100 * intersection >= 80 * union.
@@ -36,6 +36,8 @@ BUCKETS = 1 << 20
 PARTS = 16
 #: A list with more sets than this is compared in blocks.
 LONG_LIST = 64
+#: Bits of a set's outline, a power of two.
+BITS = 2048
 BLOCK = 1024
 
 
@@ -68,36 +70,62 @@ def small_boundary(sizes: dict[int, int], cost_of_posting: float = 4.0) -> int:
     return boundary
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text."""
+def shingle_slices(column: pa.Array) -> Iterator[Words]:
+    """The sorted distinct shingles of each text, for some megabytes of texts at a time."""
     for texts in slices(column):
-        shingles = shingles_of(words_of(texts), WIDTH)
-        for first, last in itertools.pairwise(shingles.bounds):
-            yield np.unique(shingles.hashes[first:last])
+        yield distinct(shingles_of(words_of(texts), WIDTH))
+
+
+def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    for sets in shingle_slices(column):
+        yield from np.split(sets.hashes, sets.bounds[1:-1])
+
+
+def identities(sets: Words) -> np.ndarray:
+    """One number for each set, equal for equal sets."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(sets.hashes))))
+    sizes = np.diff(sets.bounds).astype(np.uint64)
+    return mix(sums[sets.bounds[1:]] - sums[sets.bounds[:-1]] + sizes).view(np.int64)
+
+
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(44)).astype(np.int64)
+
 
+def outlines(sets: Words) -> np.ndarray:
+    """``BITS`` bits for each set; a bit flips with every shingle that falls on it.
 
-def _identity(shingles: np.ndarray) -> int:
-    total = np.add.reduce(mix(shingles)) + np.uint64(len(shingles))
-    return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
+    Two outlines differ in no more bits than their sets differ in shingles.
+    """
+    sizes = np.diff(sets.bounds)
+    bit = np.repeat(np.arange(len(sizes)) * BITS, sizes) + (sets.hashes & np.uint64(BITS - 1)).astype(np.int64)
+    flips = np.bincount(bit, minlength=len(sizes) * BITS) & 1
+    return np.packbits(flips.astype(np.uint8).reshape(len(sizes), BITS), axis=1)
+
+
+SUMMARY = pa.schema([
+    ("doc_id", pa.int64()), ("set_id", pa.int64()), ("size", pa.int64()), ("outline", pa.binary()),
+    ("part", pa.int32()), ("counts", pa.binary()),
+])
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row (doc_id, set_id, size) for each document, then the task's bucket counts in parts."""
+    """A row (doc_id, set_id, size, outline) for each document, then the task's bucket counts in parts."""
     counts = np.zeros(BUCKETS, np.int64)
-    kind = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("size", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())])
     for batch in batches:
-        ids, sizes = [], []
-        for shingles in shingle_sets(batch.column("text")):
-            ids.append(_identity(shingles))
-            sizes.append(len(shingles))
-            counts += np.bincount((shingles >> np.uint64(44)).astype(np.int64), minlength=BUCKETS) if len(shingles) > BUCKETS // 8 else 0
-            if len(shingles) <= BUCKETS // 8:
-                np.add.at(counts, (shingles >> np.uint64(44)).astype(np.int64), 1)
-        none = pa.nulls(len(ids))
-        yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], schema=kind)
-    blobs = [part.tobytes() for part in np.split(counts, PARTS)]
-    none = pa.nulls(PARTS, pa.int64())
-    yield pa.record_batch([none, none, none, pa.array(range(PARTS), pa.int32()), pa.array(blobs, pa.binary())], schema=kind)
+        ids, sizes, shapes = [], [], []
+        for sets in shingle_slices(batch.column("text")):
+            ids.append(identities(sets))
+            sizes.append(np.diff(sets.bounds))
+            shapes += [shape.tobytes() for shape in outlines(sets)]
+            np.add.at(counts, _bucket(sets.hashes), 1)
+        if ids:
+            none = pa.nulls(len(batch))
+            columns = [batch.column("doc_id").cast(pa.int64()), pa.array(np.concatenate(ids)), pa.array(np.concatenate(sizes))]
+            yield pa.record_batch([*columns, pa.array(shapes, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], schema=SUMMARY)
+    none = pa.nulls(PARTS)
+    blobs = pa.array([part.tobytes() for part in np.split(counts, PARTS)], pa.binary())
+    yield pa.record_batch([*[none.cast(pa.int64())] * 3, none.cast(pa.binary()), pa.array(range(PARTS), pa.int32()), blobs], schema=SUMMARY)
 
 
 def _add_counts(rows: pd.DataFrame) -> pd.DataFrame:
@@ -113,6 +141,13 @@ def rarity_levels(counts: np.ndarray) -> np.ndarray:
     return np.where(usual, 0, np.log2(excess).astype(np.int64) + 1).astype(np.uint8)
 
 
+def _owned_sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+    for sets in shingle_slices(column):
+        owners = identities(sets).tolist()
+        for owner, shingles in zip(owners, np.split(sets.hashes, sets.bounds[1:-1]), strict=True):
+            yield len(shingles), owner, shingles
+
+
 POSTING = "key long, set_id long, size int, place int"
 
 
@@ -132,8 +167,7 @@ def _file_sets(levels: bytes, boundary: int):
                 places.append(place)
 
             seen = set()
-            for shingles in shingle_sets(batch.column("text")):
-                size, owner = len(shingles), _identity(shingles)
+            for size, owner, shingles in _owned_sets(batch.column("text")):
                 if not size or owner in seen:
                     continue
                 seen.add(owner)
@@ -145,7 +179,7 @@ def _file_sets(levels: bytes, boundary: int):
                             values = mix(mix(subsets).sum(axis=1) + np.uint64(low * 1000 + high))
                             file(values, owner, size, np.full(len(values), -1, np.int32))
                 if size >= smallest_listed:
-                    level = level_of[(shingles >> np.uint64(44)).astype(np.int64)]
+                    level = level_of[_bucket(shingles)]
                     rarest = np.lexsort((shingles, level))[: prefix_length(size)]
                     file(shingles[rarest], owner, size, np.arange(len(rarest), dtype=np.int32))
             if keys:
@@ -236,6 +270,18 @@ def _linked(a: np.ndarray, b: np.ndarray) -> bool:
     return DENOMINATOR * shared >= NUMERATOR * (len(a) + len(b) - shared)
 
 
+def _compare_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose outlines differ in more bits than linked sets differ in shingles."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint64).reshape(len(batch), -1) for name in ("outline_a", "outline_b"))
+        size_a, size_b = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("size_a", "size_b"))
+        allowed = size_a + size_b - 2 * least_overlap(size_a, size_b)
+        near = np.bitwise_count(a ^ b).sum(axis=1) <= allowed
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
 def _compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         both = zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")), strict=True)
@@ -301,7 +347,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     Equal sets are linked, rows that repeat an id too. A NULL id is reported but never a component's id unless alone.
     """
     docs = docs.select("doc_id", "text")
-    summaries = cut(docs.mapInArrow(_summaries, "doc_id long, set_id long, size long, part int, counts binary"))
+    summaries = cut(docs.mapInArrow(
+        _summaries, "doc_id long, set_id long, size long, outline binary, part int, counts binary"
+    ))
     sets = summaries.filter("part IS NULL").select("doc_id", "set_id", "size")
     counts = summaries.filter("part IS NOT NULL").select("part", "counts")
     counts = counts.groupBy("part").applyInPandas(_add_counts, "part int, counts binary").orderBy("part").collect()
@@ -313,7 +361,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     lists = postings.repartition("key").sortWithinPartitions("key", "place", "size", "set_id")
     meetings = cut(lists.mapInArrow(_scan_lists, MEETING).distinct())
 
-    pairs = meetings.filter("kind = 'pair'").select("a", "b")
+    outlined = summaries.filter("size > 0").select("set_id", "size", "outline").dropDuplicates(["set_id"])
+    side = lambda name: outlined.select(*[
+        F.col(old).alias(new) for old, new in (("set_id", name), ("size", f"size_{name}"), ("outline", f"outline_{name}"))
+    ])
+    pairs = meetings.filter("kind = 'pair'").select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    pairs = cut(pairs.mapInArrow(_compare_outlines, "a long, b long"))
     blocks = _blocks(meetings)
     owners = sets.filter("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(

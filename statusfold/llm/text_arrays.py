@@ -8,6 +8,7 @@ document is a slice of its own.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -135,3 +136,14 @@ def shingles_of(words: Words, width: int) -> Words:
     whole = (place + width <= last) | ((place == np.repeat(words.bounds[:-1], sizes)) & (last - place < width))
     kept = np.concatenate(([0], np.cumsum(whole)))
     return Words(mix(total[whole]), kept[words.bounds])
+
+
+def distinct(words: Words) -> Words:
+    """Each document's hashes sorted and without repeats."""
+    hashes = words.hashes.copy()
+    for first, last in itertools.pairwise(words.bounds.tolist()):
+        hashes[first:last].sort()
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
+    return Words(hashes[new], np.concatenate(([0], np.cumsum(new)))[words.bounds])

@@ -126,13 +126,5 @@ FAUNA_LIST_CODED = (
 )
 
 # Session settings that tune skew handling (read with ``spark.conf.get``).
-HOT_ROWS_KEY = "statusfold.skew.hotRows"
-MAX_HOT_KEYS_KEY = "statusfold.skew.maxHotKeys"
 BUCKET_ROWS_KEY = "statusfold.skew.bucketRows"
-SALTS_KEY = "statusfold.skew.salts"
-BROADCAST_ROWS_KEY = "statusfold.broadcast.maxRows"
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 32
 DEFAULT_BUCKET_ROWS = 1_000_000
-DEFAULT_SALTS = 64
-DEFAULT_BROADCAST_ROWS = 100_000

@@ -31,7 +31,7 @@ def _national_family(spark: SparkSession, input_dir: str, code_col: str, fauna:
         facts = national.national_flora_facts(inputs.statuses)
         families = config.FLORA_NATIONAL
     family = next(f for f in families if f.code_col == code_col)
-    return national.single_family(facts, family, inputs.hot_keys("statuses", "CD_REF"))
+    return national.single_family(facts, family)
 
 
 def lrn_fauna(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def _bird_season(spark: SparkSession, input_dir: str, season: str) -> DataFrame:
     inputs = _open(spark, input_dir)
     seasons = [s for s in config.BIRD_SEASONS if s[0] == season]
     return national.fold_bird_lists(
-        inputs.bird_redlists, seasons, inputs.hot_keys("bird_redlists", "CD_REF")
+        inputs.bird_redlists, seasons
     )
 
 
@@ -258,7 +258,7 @@ def duplicate_patch_taxa(spark: SparkSession, input_dir: str) -> DataFrame:
 def validate_registry(spark: SparkSession, input_dir: str) -> DataFrame:
     """Registry names with a missing, dangling or non-accepted accepted-name pointer."""
     inputs = _open(spark, input_dir)
-    return audits.validate_registry(inputs.taxa, inputs.hot_keys("taxa", "CD_REF"))
+    return audits.validate_registry(inputs.taxa)
 
 
 def validate_statuses(spark: SparkSession, input_dir: str) -> DataFrame:

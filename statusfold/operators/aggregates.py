@@ -5,11 +5,9 @@ per taxon with the codes and remarks of each status family joined in
 source order (column ``ord``). :func:`fold_ordered` does that for any number
 of families in a single aggregation, so several families share one shuffle.
 
-When hot keys are known (see :mod:`statusfold.operators.skew`) the fold has
-two levels: rows of hot keys are first folded per range of ``ord`` on many
-tasks (other keys form a single partial), and the partial results are then
-joined in range order. That gives exactly the same text as the one-level
-fold, while no task sees more than one range of a hot group.
+The fold always has two levels. Rows are first folded per key and range of ``ord``, then the
+partial results are joined in range order. A key that holds a large share of all
+rows is so folded by many tasks, and no task collects more than one range of it.
 """
 
 from __future__ import annotations
@@ -19,10 +17,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statusfold import config
 from statusfold.functions.text import sql_string
-from statusfold.operators.skew import is_hot
 from statusfold.session import int_setting
 
 
@@ -81,14 +79,11 @@ def fold_ordered(
     families: Mapping[str, Column | None],
     parts: Sequence[Part],
     counts: Mapping[str, str] | None = None,
-    hot_keys: Sequence | None = None,
-    hot_column: str | None = None,
 ) -> DataFrame:
     """Fold ``df`` into one row per distinct ``keys`` (NULL a key of its own).
 
     ``families`` maps a family name to its row condition (None: every row).
     ``counts`` maps an output column to a family whose rows it counts.
-    Rows of ``hot_keys`` in ``hot_column`` are folded in two levels.
     """
     keys = list(keys)
     counts = dict(counts or {})
@@ -136,32 +131,21 @@ def fold_ordered(
         return src.groupBy(*group).agg(*aggs)
 
     items = item_exprs(staged)
-    if hot_keys and hot_column:
-        # One pass over the input: rows of hot keys get their ord range as a
-        # bucket, other rows bucket -1, so a cold group stays one partial.
-        bucket_rows = int_setting(df.sparkSession, config.BUCKET_ROWS_KEY, config.DEFAULT_BUCKET_ROWS)
-        hot = is_hot(F.col(hot_column), list(hot_keys))
-        bucket = F.when(hot, F.floor(F.col("_ord") / F.lit(bucket_rows))).otherwise(F.lit(-1)).cast("long")
-        partial = level_one(items.withColumn("_bucket", bucket), keys + ["_bucket"])
-        merge = [F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(fam_names))]
-        for j, part in enumerate(parts):
-            if part.flag:
-                continue
-            if part.distinct:
-                merge.append(
-                    F.array_distinct(
-                        F.flatten(
-                            F.expr(
-                                f"transform(array_sort(collect_list(struct(_bucket AS o, `_p{j}` AS v))), x -> x.v)"
-                            )
-                        )
-                    ).alias(f"_p{j}")
-                )
-            else:
-                merge.append(_ordered_text(f"_p{j}", "_bucket", part.sep).alias(f"_p{j}"))
-        folded = partial.groupBy(*keys).agg(*merge)
-    else:
-        folded = level_one(items, keys)
+    bucket_rows = int_setting(df.sparkSession, config.BUCKET_ROWS_KEY, config.DEFAULT_BUCKET_ROWS)
+    # A text order (department names) has few values for each key and needs no ranges.
+    numbered = isinstance(df.schema[order].dataType, T.NumericType)
+    bucket = F.floor(F.col("_ord") / F.lit(bucket_rows)).cast("long") if numbered else F.lit(0).cast("long")
+    partial = level_one(items.withColumn("_bucket", bucket), keys + ["_bucket"])
+    merge = [F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(fam_names))]
+    for j, part in enumerate(parts):
+        if part.flag:
+            continue
+        if part.distinct:
+            in_order = F.expr(f"transform(array_sort(collect_list(struct(_bucket AS o, `_p{j}` AS v))), x -> x.v)")
+            merge.append(F.array_distinct(F.flatten(in_order)).alias(f"_p{j}"))
+        else:
+            merge.append(_ordered_text(f"_p{j}", "_bucket", part.sep).alias(f"_p{j}"))
+    folded = partial.groupBy(*keys).agg(*merge)
 
     out = [F.col(k) for k in keys]
     for j, part in enumerate(parts):

@@ -4,31 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statusfold import config
-from statusfold.operators.skew import is_hot
-from statusfold.session import int_setting
-
-
-def small_rows(df: DataFrame, max_rows: int | None = None) -> list | None:
-    """The rows of ``df`` if it provably holds at most ``max_rows`` rows, else None.
-
-    Meant for small dimensions derived from fixed lookup tables (the
-    territory hierarchy) or from short patch lists: they are computed once
-    and reused by every join of a run.
-    """
-    if max_rows is None:
-        max_rows = int_setting(df.sparkSession, config.BROADCAST_ROWS_KEY, config.DEFAULT_BROADCAST_ROWS)
-    rows = df.limit(max_rows + 1).collect()
-    return None if len(rows) > max_rows else rows
-
-
-def local_frame(df: DataFrame, rows: list) -> DataFrame:
-    """An in-memory, broadcast copy of ``df`` made of its collected ``rows``."""
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
 
 def null_safe_full_merge(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer join of ``frames`` on ``keys``, where NULL matches NULL.
@@ -77,42 +55,15 @@ def attach_departments(facts: DataFrame, lines: DataFrame, label: str = "LB_ADM_
     return facts.join(lines, facts[label] == F.col("_dep"), "left").drop("_dep")
 
 
-def in_values(col: Column, values: Sequence[str]) -> Column:
-    """Exact membership that is never NULL: a NULL value is not a member."""
-    return F.coalesce(col.isin(list(values)), F.lit(False))
-
-
-def lookup_unique(
-    facts: DataFrame,
-    key: str,
-    lookup: DataFrame,
-    lookup_key: str,
-    hot_keys: Sequence = (),
-    how: str = "left",
-    salts: int | None = None,
-) -> DataFrame:
+def lookup_unique(facts: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str = "left") -> DataFrame:
     """Join ``facts`` to ``lookup``, whose ``lookup_key`` values are unique (``how``: left or inner).
 
-    Facts of a hot key (and facts with a NULL key, which match nothing) would
-    all meet in one task of the shuffled join, so they are salted: each gets
-    a salt from a hash of its own columns (stable across task retries), and
-    the lookup row of each hot key is copied once per salt. Other keys keep
-    salt 0. The input is read once and no task holds a whole hot key.
+    Facts with a NULL key match nothing but stay in a left join, where they would all meet
+    in one task. Each gets a salt from a hash of its own columns (stable when a task is repeated), so they
+    spread out. Frequent other keys are split by Spark's skew handling, as both sides are plain shuffles.
     """
-    cond = F.col(key) == F.col(lookup_key)
-    values = [k for k in hot_keys if k is not None]
-    if not values:
-        return facts.join(lookup, cond, how)
-    if salts is None:
-        salts = int_setting(facts.sparkSession, config.SALTS_KEY, config.DEFAULT_SALTS)
-    spread = is_hot(F.col(key), values) | F.col(key).isNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salted = facts.withColumn(
-        "_salt", F.when(spread, F.pmod(row_hash, F.lit(salts).cast("long"))).otherwise(F.lit(0).cast("long"))
-    )
-    copies = F.when(
-        is_hot(F.col(lookup_key), values), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
-    ).otherwise(F.array(F.lit(0).cast("long")))
-    replicated = lookup.withColumn("_lookup_salt", F.explode(copies))
-    joined = salted.join(replicated, cond & (F.col("_salt") == F.col("_lookup_salt")), how)
-    return joined.drop("_salt", "_lookup_salt")
+    salt = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in facts.columns])).otherwise(F.lit(0).cast("long"))
+    salted = facts.withColumn("_salt", salt)
+    single = lookup.withColumn("_lookup_salt", F.lit(0).cast("long"))
+    matches = (F.col(key) == F.col(lookup_key)) & (F.col("_salt") == F.col("_lookup_salt"))
+    return salted.join(single, matches, how).drop("_salt", "_lookup_salt")

@@ -24,13 +24,10 @@ from statusfold.plans import checklists, regional
 from statusfold.sources.tables import Inputs
 
 
-def validate_registry(taxa: DataFrame, hot_keys: list | tuple = ()) -> DataFrame:
-    """Registry names whose accepted-name pointer is missing, dangling or not accepted itself.
-
-    ``hot_keys`` are accepted ids with very many names pointing at them.
-    """
+def validate_registry(taxa: DataFrame) -> DataFrame:
+    """Registry names whose accepted-name pointer is missing, dangling or not accepted itself."""
     target = taxa.select(F.col("CD_NOM").alias("_target"), F.col("CD_REF").alias("_target_ref"))
-    pointed = lookup_unique(taxa.select("CD_NOM", "CD_REF"), "CD_REF", target, "_target", hot_keys)
+    pointed = lookup_unique(taxa.select("CD_NOM", "CD_REF"), "CD_REF", target, "_target")
     problem = (
         F.when(F.col("CD_REF").isNull(), "no_accepted_id")
         .when(F.col("_target").isNull(), "unknown_accepted_id")
@@ -39,14 +36,14 @@ def validate_registry(taxa: DataFrame, hot_keys: list | tuple = ()) -> DataFrame
     return pointed.select("CD_NOM", "CD_REF", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def status_problems(statuses: DataFrame, taxa: DataFrame, hot_keys: list | tuple = ()) -> DataFrame:
+def status_problems(statuses: DataFrame, taxa: DataFrame) -> DataFrame:
     """Every status line with its first problem, or NULL when it attaches to an accepted taxon.
 
     The registry side holds one row per name, so the join never multiplies
     status lines; lines of hot taxa look their name up in a broadcast copy.
     """
     names = taxa.select(F.col("CD_NOM").alias("_name"), F.col("CD_REF").alias("_name_ref"))
-    joined = lookup_unique(statuses, "CD_REF", names, "_name", hot_keys)
+    joined = lookup_unique(statuses, "CD_REF", names, "_name")
     problem = (
         F.when(F.col("CD_REF").isNull(), "no_taxon")
         .when(F.col("_name").isNull(), "unknown_taxon")
@@ -57,13 +54,13 @@ def status_problems(statuses: DataFrame, taxa: DataFrame, hot_keys: list | tuple
 
 def validate_statuses(inputs: Inputs) -> DataFrame:
     """Status lines that cannot be attached to an accepted registry taxon, with the reason."""
-    checked = status_problems(inputs.statuses, inputs.taxa, inputs.hot_keys("statuses", "CD_REF"))
+    checked = status_problems(inputs.statuses, inputs.taxa)
     return checked.where(F.col("problem").isNotNull()).select("ord", "CD_NOM", "CD_REF", "problem")
 
 
 def split_statuses(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The status lines that attach to an accepted taxon, and the quarantined rest."""
-    checked = status_problems(inputs.statuses, inputs.taxa, inputs.hot_keys("statuses", "CD_REF"))
+    checked = status_problems(inputs.statuses, inputs.taxa)
     good = checked.where(F.col("problem").isNull()).drop("problem")
     bad = checked.where(F.col("problem").isNotNull())
     return good, bad
@@ -132,8 +129,6 @@ def status_summary_all_types(inputs: Inputs) -> DataFrame:
         {"all": None},
         parts,
         counts={"lines": "all"},
-        hot_keys=inputs.hot_keys("statuses", "CD_REF"),
-        hot_column="CD_REF",
     )
 
 
@@ -147,7 +142,7 @@ def checklist_synonym_index(inputs: Inputs) -> DataFrame:
     """Every registry name, synonyms included, whose accepted taxon is in a published checklist."""
     keys = _checklist_keys(inputs).withColumnRenamed("CD_REF", "_key")
     names = inputs.taxa.select("CD_NOM", "CD_REF", "LB_NOM")
-    joined = lookup_unique(names, "CD_REF", keys, "_key", inputs.hot_keys("taxa", "CD_REF"), how="inner")
+    joined = lookup_unique(names, "CD_REF", keys, "_key", how="inner")
     return joined.select(
         "CD_NOM", "CD_REF", "LB_NOM", "checklist", accepted().alias("accepted")
     )

@@ -88,9 +88,8 @@ def fauna_rows_with_ord(inputs: Inputs) -> DataFrame:
     national = fold_families(
         national_fauna_facts(inputs.statuses),
         config.FAUNA_NATIONAL,
-        inputs.hot_keys("statuses", "CD_REF"),
     )
-    birds = fold_bird_lists(inputs.bird_redlists, hot_keys=inputs.hot_keys("bird_redlists", "CD_REF"))
+    birds = fold_bird_lists(inputs.bird_redlists)
     cleaned = blank_to_null(attach_statuses(taxa, [national, birds]))
     grouped = drop_ungrouped(cleaned.withColumn("Groupe", fauna_group()))
     return project_columns(grouped, [*config.FAUNA_LIST_COLUMNS, "ord"])
@@ -102,7 +101,6 @@ def flora_rows_with_ord(inputs: Inputs) -> DataFrame:
     national = fold_families(
         national_flora_facts(inputs.statuses),
         config.FLORA_NATIONAL,
-        inputs.hot_keys("statuses", "CD_REF"),
     )
     cleaned = blank_to_null(attach_statuses(taxa, [national]))
     return project_columns(cleaned, [*config.FLORA_LIST_COLUMNS, "ord"])

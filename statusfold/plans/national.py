@@ -60,7 +60,7 @@ def family_parts(family: Family) -> list[Part]:
     ]
 
 
-def fold_families(facts: DataFrame, families: Sequence[Family], hot_keys: Sequence = ()) -> DataFrame:
+def fold_families(facts: DataFrame, families: Sequence[Family]) -> DataFrame:
     """One row per CD_REF having a row of any family, with each family's two columns."""
     parts: list[Part] = []
     for family in families:
@@ -71,17 +71,14 @@ def fold_families(facts: DataFrame, families: Sequence[Family], hot_keys: Sequen
         "ord",
         {f.code_col: family_condition(f) for f in families},
         parts,
-        hot_keys=hot_keys,
-        hot_column="CD_REF",
     )
 
 
-def single_family(facts: DataFrame, family: Family, hot_keys: Sequence = ()) -> DataFrame:
+def single_family(facts: DataFrame, family: Family) -> DataFrame:
     """One row per CD_REF among the rows of one family (NULL CD_REF is a row of its own)."""
     rows = facts.where(family_condition(family))
     return fold_ordered(
         rows, ["CD_REF"], "ord", {family.code_col: None}, family_parts(family),
-        hot_keys=hot_keys, hot_column="CD_REF",
     )
 
 
@@ -101,7 +98,6 @@ def bird_parts(prefix: str) -> list[Part]:
 def fold_bird_lists(
     bird_redlists: DataFrame,
     seasons: Sequence[tuple[str, str]] = config.BIRD_SEASONS,
-    hot_keys: Sequence = (),
 ) -> DataFrame:
     """One row per CD_REF with the status and criteria of each seasonal bird list."""
     rows = bird_list_rows(bird_redlists).where(is_in("season", [s for s, _ in seasons]))
@@ -114,6 +110,4 @@ def fold_bird_lists(
         "ord",
         {prefix: is_value("season", season) for season, prefix in seasons},
         parts,
-        hot_keys=hot_keys,
-        hot_column="CD_REF",
     )

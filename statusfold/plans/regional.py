@@ -30,7 +30,7 @@ from statusfold.operators.filters import (
     local_statuses,
     outside_override_scope,
 )
-from statusfold.operators.hierarchy import region_bridge
+from statusfold.operators.hierarchy import bird_source_routing, region_bridge
 from statusfold.operators.joins import attach_departments, null_safe_full_merge
 from statusfold.plans.patches import BIRD_PATCH_VALUES, resolved_patch
 from statusfold.sources.tables import Inputs
@@ -44,21 +44,9 @@ def bridge(inputs: Inputs) -> DataFrame:
     return inputs.dimension("region_bridge", lambda i: region_bridge(i.territories))
 
 
-def regions_where(inputs: Inputs, test) -> list[str]:
-    """Sorted names of the former regions whose routing row passes ``test`` (a small fixed list)."""
-    return sorted({r["REGION"] for r in _routing_rows(inputs) if test(r)})
-
-
-def _routing_rows(inputs: Inputs) -> list:
-    # One row per former region: read off the in-memory bridge, or one small distinct collect.
-    bridge(inputs)
-    rows = inputs.memory_rows("region_bridge")
-    if rows is None:
-        return inputs.dimension_rows(
-            "region_routing",
-            lambda i: bridge(i).select("REGION", "reg", "bird_source", "lrr_source").distinct(),
-        )
-    return rows
+def routing(inputs: Inputs) -> DataFrame:
+    """One row per former region with the sources of its red lists."""
+    return inputs.dimension("routing", lambda i: bird_source_routing(i.territories))
 
 
 def scoped_facts(inputs: Inputs, kingdoms: Sequence[str], types: Sequence[str]) -> DataFrame:
@@ -132,7 +120,6 @@ def znieff_parts() -> list[Part]:
 def _fold(inputs: Inputs, facts: DataFrame, families: dict[str, Column], parts: list[Part]) -> DataFrame:
     return fold_ordered(
         facts, KEYS, "ord", families, parts,
-        hot_keys=inputs.hot_keys("statuses", "CD_REF"), hot_column="CD_REF",
     )
 
 
@@ -191,12 +178,9 @@ def znieff_flora_by_region(inputs: Inputs) -> DataFrame:
 
 def _patch_rows(inputs: Inputs, patch: str, column: str, value: str, values: Sequence[str]) -> DataFrame:
     """Resolved lines of ``patch``, one copy per former region routed to it."""
-    lines = resolved_patch(inputs, patch).select("CD_REF", *values)
-    regions = regions_where(inputs, lambda r: r[column] == value)
-    if not regions:
-        return lines.where(F.lit(False)).select(F.lit(None).cast("string").alias("REGION"), "CD_REF", *values)
-    region = F.explode(F.array(*[F.lit(r) for r in regions])).alias("REGION")
-    return lines.select(region, "CD_REF", *values)
+    lines = resolved_patch(inputs, patch).select("CD_REF", *values, F.lit(value).alias("_source"))
+    routed = routing(inputs).select("REGION", F.col(column).alias("_source"))
+    return lines.join(routed, "_source").select("REGION", "CD_REF", *values)
 
 
 def lrr_aura_patch_rows(inputs: Inputs) -> DataFrame:
@@ -243,13 +227,14 @@ def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
     parts = pr_parts(" , ") + lrr_parts() + bird_registry_parts() + znieff_parts()
     folded = _with_blank_seasons(_fold(inputs, facts, families, parts))
 
-    patched_regions = regions_where(
-        inputs, lambda r: r["bird_source"] != "registry" or r["lrr_source"] != "registry"
+    routed = routing(inputs).select(
+        F.col("REGION").alias("_region"),
+        ((F.col("bird_source") != "registry") | (F.col("lrr_source") != "registry")).alias("_patched"),
     )
-    is_patched = F.col("REGION").isin(patched_regions) if patched_regions else F.lit(False)
-    plain = folded.where(~is_patched).select(*config.FAUNA_REGION_COLUMNS)
+    folded = folded.join(routed, F.col("REGION") == F.col("_region"))
+    plain = folded.where(~F.col("_patched")).select(*config.FAUNA_REGION_COLUMNS)
     # Patched regions take their birds from a patch, so the registry bird columns are empty there.
-    single = folded.where(is_patched).select(
+    single = folded.where("_patched").select(
         *KEYS, "PR", "PR_det", F.col("LRR").alias("_lrr"), F.col("LRR_det").alias("_lrr_det"),
         "ZNIEFF", "ZNIEFF_det",
     )
@@ -290,8 +275,6 @@ def flora_department_fragments(inputs: Inputs) -> DataFrame:
         "ord",
         {"PD": None},
         [codes("codes", "PD", F.col("CODE_STATUT"), " , "), remarks("fragment_det", "PD", F.col("RQ_STATUT"))],
-        hot_keys=inputs.hot_keys("statuses", "CD_REF"),
-        hot_column="CD_REF",
     )
     return folded.select(
         "REGION", "dep", "CD_REF", label_value(F.col("dep"), F.col("codes")).alias("fragment"), "fragment_det"

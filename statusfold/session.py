@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def int_setting(spark: SparkSession, key: str, default: int) -> int:
@@ -25,3 +25,15 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     return str(found).rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, safe against lost executors.
+
+    Where ``spark.checkpoint.dir`` is unset, the folder lies in the warehouse, which is shared too.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return df.checkpoint()

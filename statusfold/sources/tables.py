@@ -70,8 +70,7 @@ class Inputs:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
-        self._hot: dict[tuple[str, str], list] = {}
-        self._dims: dict[str, tuple[DataFrame, list | None]] = {}
+        self._dims: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -107,32 +106,7 @@ class Inputs:
         return self.table("bird_patch_paca")
 
     def dimension(self, name: str, build) -> DataFrame:
-        """A small derived dimension, computed once per run and broadcast when provably small."""
-        self._load_dimension(name, build)
-        return self._dims[name][0]
-
-    def dimension_rows(self, name: str, build) -> list:
-        """The rows of a dimension: the in-memory copy, or one bounded collect of it when too large."""
-        self._load_dimension(name, build)
-        frame, rows = self._dims[name]
-        return rows if rows is not None else frame.collect()
-
-    def memory_rows(self, name: str) -> list | None:
-        """The in-memory rows of a loaded dimension, or None when it stayed distributed."""
-        return self._dims[name][1] if name in self._dims else None
-
-    def _load_dimension(self, name: str, build) -> None:
-        from statusfold.operators.joins import local_frame, small_rows
-
+        """A derived table that several steps of one run share; Spark decides how to join it."""
         if name not in self._dims:
-            df = build(self)
-            rows = small_rows(df)
-            self._dims[name] = (df, None) if rows is None else (local_frame(df, rows), rows)
-
-    def hot_keys(self, name: str, column: str) -> list:
-        """Values of ``column`` that hold a large share of table ``name`` (computed once)."""
-        from statusfold.operators.skew import find_hot_keys
-
-        if (name, column) not in self._hot:
-            self._hot[(name, column)] = find_hot_keys(self.table(name), column)
-        return self._hot[(name, column)]
+            self._dims[name] = build(self)
+        return self._dims[name]

@@ -15,9 +15,9 @@ from statusfold.sinks.csv import csv_lines
 from tests.builders import TERRITORIES, release_folder, status, taxon, territory
 
 
-def _fold(spark, rows, parts, hot=None):
+def _fold(spark, rows, parts):
     df = spark.createDataFrame(rows, "k long, ord long, v string")
-    return fold_ordered(df, ["k"], "ord", {"f": None}, parts, hot_keys=hot, hot_column="k" if hot else None)
+    return fold_ordered(df, ["k"], "ord", {"f": None}, parts)
 
 
 def test_codes_keep_order_repeats_and_write_null_as_na(spark):
@@ -45,7 +45,7 @@ def test_flag_and_distinct_remarks(spark):
     assert (row["z"], row["d"]) == ("Oui", "b ; a")
 
 
-def test_hot_key_split_gives_the_same_text(spark):
+def test_many_ranges_give_the_same_text_as_one(spark):
     rows = [(1, i, None if i % 7 == 0 else ("" if i % 5 == 0 else f"c{i % 3}")) for i in range(1, 60)]
     rows += [(2, 100 + i, f"x{i}") for i in range(5)] + [(None, 200, "n")]
     parts = [codes("c", "f", F.col("v")), codes("dc", "f", F.col("v"), distinct=True),
@@ -53,7 +53,7 @@ def test_hot_key_split_gives_the_same_text(spark):
     plain = sorted(_fold(spark, rows, parts).collect(), key=lambda r: (r["k"] is None, r["k"]))
     spark.conf.set(config.BUCKET_ROWS_KEY, "8")
     try:
-        split = sorted(_fold(spark, rows, parts, hot=[1, None]).collect(), key=lambda r: (r["k"] is None, r["k"]))
+        split = sorted(_fold(spark, rows, parts).collect(), key=lambda r: (r["k"] is None, r["k"]))
     finally:
         spark.conf.unset(config.BUCKET_ROWS_KEY)
     assert plain == split
@@ -210,19 +210,41 @@ def test_rows_with_blank_common_name_sort_last_in_group(spark, tmp_path):
     assert sorted(order, key=order.get) == [3, 1, 2]
 
 
-def test_lookup_with_hot_keys_equals_plain_join(spark):
+def test_lookup_equals_plain_join(spark):
     from statusfold.operators.joins import lookup_unique
 
     facts = spark.createDataFrame([(i, k) for i, k in enumerate([1, 1, 1, 2, None, 3, 1])], "ord long, k long")
     lookup = spark.createDataFrame([(1, "a"), (2, "b")], "_n long, v string")
     plain = sorted(tuple(r) for r in facts.join(lookup, F.col("k") == F.col("_n"), "left").collect())
-    for hot in ([], [1], [1, None], [3]):
-        got = sorted(tuple(r) for r in lookup_unique(facts, "k", lookup, "_n", hot).collect())
-        assert got == plain
-    inner = sorted(tuple(r) for r in lookup_unique(facts, "k", lookup, "_n", [1], how="inner").collect())
+    assert sorted(tuple(r) for r in lookup_unique(facts, "k", lookup, "_n").collect()) == plain
+    inner = sorted(tuple(r) for r in lookup_unique(facts, "k", lookup, "_n", how="inner").collect())
     assert inner == sorted(t for t in plain if t[2] is not None)
 
 
+def test_lookup_spreads_rows_without_a_key(spark):
+    from statusfold.operators.joins import lookup_unique
+
+    facts = spark.range(2000).select("id", F.lit(None).cast("long").alias("k"))
+    lookup = spark.createDataFrame([(1, "a")], "_n long, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_unique(facts, "k", lookup, "_n").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(r["count"] for r in joined) == 2000
+    assert max(r["count"] for r in joined) < 1000
+
+
+def test_positions_follow_a_replaced_input(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for size in (40, 10):
+        spark.range(size).write.mode("overwrite").parquet(path)
+        assert with_position(spark.read.parquet(path), [F.col("id")]).count() == size
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
 def test_named_folds(spark):
     from statusfold.operators.aggregates import (
         concat_codes, concat_distinct_codes, concat_distinct_remarks, concat_remarks, presence_flag)

@@ -86,8 +86,7 @@ def test_fold_matches_brute_force(spark, rows, split):
     if split:
         spark.conf.set(config.BUCKET_ROWS_KEY, "4")
     try:
-        got = fold_ordered(df, ["k"], "ord", {"f": None}, parts,
-                           hot_keys=[1, None] if split else None, hot_column="k").collect()
+        got = fold_ordered(df, ["k"], "ord", {"f": None}, parts).collect()
     finally:
         spark.conf.unset(config.BUCKET_ROWS_KEY)
     assert {r["k"]: (r["c"], r["d"], r["r"]) for r in got} == _brute_force(data)

@@ -1,8 +1,4 @@
-"""The skew paths give the same results as the plain paths, on real-shaped data.
-
-Lowering the hot-key threshold sends the most cited taxa through the two-level
-folds and the broadcast lookups; every output must stay exactly the same.
-"""
+"""Folding in many small ranges of source lines gives the same results as folding in one."""
 
 from __future__ import annotations
 
@@ -13,20 +9,17 @@ from tests.conftest import rows_of
 
 JOBS = [
     "fauna_checklist", "flora_checklist", "fauna_regional_statuses", "flora_regional_statuses",
-    "status_summary_all_types", "pd_flora_by_region", "validate_statuses", "validate_registry",
-    "checklist_synonym_index", "lrn_breeding_birds",
+    "status_summary_all_types", "pd_flora_by_region", "lrn_breeding_birds",
 ]
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_hot_key_paths_change_nothing(spark, data_root, name):
+def test_range_width_changes_nothing(spark, data_root, name):
     path = f"{data_root}/odd"
     plain = rows_of(getattr(jobs, name)(spark, path))
-    spark.conf.set(config.HOT_ROWS_KEY, "20")
     spark.conf.set(config.BUCKET_ROWS_KEY, "500")
     try:
         split = rows_of(getattr(jobs, name)(spark, path))
     finally:
-        spark.conf.unset(config.HOT_ROWS_KEY)
         spark.conf.unset(config.BUCKET_ROWS_KEY)
     assert split == plain

@@ -148,3 +148,16 @@ def test_csv_export_numbers_lines_in_source_order(spark, small):
     assert lines[0]["line"].startswith('"ord";"season"')
     ords = [int(r["line"].split(";")[0]) for r in lines[1:]]
     assert ords == sorted(ords) and [r["line_no"] for r in lines] == list(range(len(lines)))
+
+
+def test_files_with_another_column_order_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ord;code_dep;dep;anc_reg;reg\n1;01;D;A;R\n")
+    (tmp_path / "b.csv").write_text("ord;code_dep;reg;anc_reg;dep\n2;02;R;A;D\n")
+    with pytest.raises(Exception, match="header"):
+        text.scan_territories(spark, str(tmp_path)).collect()
+
+
+def test_an_unreadable_number_stops_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ord;code_dep;dep;anc_reg;reg\nabc;01;D;A;R\n")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        text.scan_territories(spark, str(tmp_path)).collect()

@@ -58,14 +58,6 @@ def validate_statuses(inputs: Inputs) -> DataFrame:
     return checked.where(F.col("problem").isNotNull()).select("ord", "CD_NOM", "CD_REF", "problem")
 
 
-def split_statuses(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The status lines that attach to an accepted taxon, and the quarantined rest."""
-    checked = status_problems(inputs.statuses, inputs.taxa)
-    good = checked.where(F.col("problem").isNull()).drop("problem")
-    bad = checked.where(F.col("problem").isNotNull())
-    return good, bad
-
-
 LOCAL_TYPES = (config.LRR, config.PR, config.PD, config.ZNIEFF)
 
 

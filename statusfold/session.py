@@ -12,28 +12,14 @@ def int_setting(spark: SparkSession, key: str, default: int) -> int:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that must cut lineage or stage files write below it, so every
-    executor sees the same files. It is read from the session, never invented.
-    """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return str(found).rstrip("/")
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, safe against lost executors.
-
-    Where ``spark.checkpoint.dir`` is unset, the folder lies in the warehouse, which is shared too.
-    """
-    spark = df.sparkSession
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``, else one in the warehouse."""
     if not spark.sparkContext.getCheckpointDir():
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, safe against lost executors."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint()

@@ -28,3 +28,9 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in this run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which readers see at once or not at all."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()

@@ -11,7 +11,7 @@ import pytest
 
 from statusfold import jobs
 from statusfold.plans import release
-from statusfold.sinks.layers import csv_path, is_complete, published_layers
+from statusfold.sinks.layers import csv_path, layer_path, published_layers
 from statusfold.sources import text
 from statusfold.sources.tables import SCHEMAS
 
@@ -107,11 +107,11 @@ def test_release_run_publishes_layers_and_csv(spark, small, tmp_path):
     assert report == {"Liste": jobs.flora_checklist(spark, small).count(),
                       "Region": jobs.flora_regional_statuses(spark, small).count()}
     for layer, rows in report.items():
-        assert _csv_records(spark, csv_path(root, "flora", layer)) == rows + 1
-    listed = spark.read.parquet(f"{root}/flora/Liste")
+        assert _csv_records(spark, csv_path(spark, root, "flora", layer)) == rows + 1
+    listed = spark.read.parquet(layer_path(spark, root, "flora", "Liste"))
     assert listed.columns == list(jobs.flora_checklist(spark, small).columns)
     # Part files joined in name order give one header, then rows in scientific-name order.
-    text_parts = sorted(glob.glob(f"{csv_path(root, 'flora', 'Liste')}/part-*"))
+    text_parts = sorted(glob.glob(f"{csv_path(spark, root, 'flora', 'Liste')}/part-*"))
     content = "".join(open(p, encoding="utf-8").read() for p in text_parts)
     assert content.startswith('"CD_REF";"LB_NOM"')
     records = list(csv.reader(io.StringIO(content), delimiter=";"))
@@ -135,10 +135,9 @@ def test_rerun_after_stop_leaves_what_one_run_leaves(spark, small, tmp_path):
     again = {r["layer"]: r["rows"] for r in release.fauna_release_run(spark, small, root).collect()}
     assert first == again == {"Liste": jobs.fauna_checklist(spark, small).count(),
                               "Region": jobs.fauna_regional_statuses(spark, small).count()}
-    assert is_complete(spark, csv_path(root, "fauna", "Region"))
     assert spark.read.parquet(f"{root}/other/Keep").count() == 3
     # Part files, read in name order, hold the rows in publication order.
-    parts = sorted(glob.glob(f"{root}/fauna/Region/part-*.parquet"))
+    parts = sorted(glob.glob(f"{layer_path(spark, root, 'fauna', 'Region')}/part-*.parquet"))
     ordered = [r["REGION"] for p in parts for r in spark.read.parquet(p).select("REGION").collect()]
     assert ordered == sorted(ordered) and len(ordered) == first["Region"]
 
@@ -161,3 +160,33 @@ def test_an_unreadable_number_stops_the_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ord;code_dep;dep;anc_reg;reg\nabc;01;D;A;R\n")
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         text.scan_territories(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("step", ["write_layer", "write_csv"])
+def test_a_stop_inside_a_write_keeps_the_release_before(spark, small, tmp_path, monkeypatch, step):
+    root = str(tmp_path / "out")
+    before = release.publish_flora_checklist(spark, small, root)
+    path, rows = layer_path(spark, root, "flora", "Liste"), sorted(map(str, before.collect()))
+    write = getattr(release, step)
+
+    def stopped(*args):
+        write(*args)
+        raise StopRun(step)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(release, step, stopped)
+        with pytest.raises(StopRun):
+            release.publish_flora_checklist(spark, small, root)
+    assert layer_path(spark, root, "flora", "Liste") == path
+    assert sorted(map(str, spark.read.parquet(path).collect())) == rows
+    again = release.publish_flora_checklist(spark, small, root)
+    assert layer_path(spark, root, "flora", "Liste") != path
+    assert sorted(map(str, again.collect())) == rows
+
+
+def test_failing_and_accepted_statuses_are_written_apart(spark, small, tmp_path):
+    root = str(tmp_path / "out")
+    failing = release.quarantine_statuses(spark, small, root)
+    assert sorted(map(str, failing.collect())) == sorted(map(str, jobs.validate_statuses(spark, small).collect()))
+    written = spark.read.parquet(layer_path(spark, root, "audit", "Statuses"))
+    assert written.where("accepted = 'true'").count() == jobs.Inputs(spark, small).statuses.count() - failing.count()

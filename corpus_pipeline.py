@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from statusfold.llm import decontamination, exact_copies, mixing, near_copies, toxicity
-from statusfold.llm.lineage import ensure_checkpoint_folder
+from statusfold.session import checkpoint_root
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +45,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; each writes its result to the shared checkpoint folder."""
-    ensure_checkpoint_folder(spark)
-    work = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    work = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{work}/{number}")

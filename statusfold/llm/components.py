@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statusfold.llm.lineage import cut
+from statusfold.session import checkpointed
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     the logarithm of a component's size. Smallest neighbours come from an aggregation, so a node with many
     edges needs no group in memory.
     """
-    edges = cut(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = checkpointed(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -25,7 +25,7 @@ def components(edges: DataFrame) -> DataFrame:
         larger = larger.filter("a != b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("root"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        edges = cut(smaller.filter("a != b").unionByName(least.select("a", F.col("root").alias("b"))).distinct())
+        edges = checkpointed(smaller.filter("a != b").unionByName(least.select("a", F.col("root").alias("b"))).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statusfold.llm.lineage import cut
+from statusfold.session import checkpointed
 
 RUNS = 16
 FAN_IN = 4
@@ -57,7 +57,7 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     its group has no other. Rows that repeat an id share its decision. Other columns are not
     read; an empty table gives an empty result.
     """
-    digests = cut(_digests(docs, id_column, text_column))
+    digests = checkpointed(_digests(docs, id_column, text_column))
     runs = digests.groupBy("run", *DIGEST).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
     left = RUNS
     while left > 1:

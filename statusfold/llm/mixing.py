@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statusfold.llm.lineage import cut
+from statusfold.session import checkpointed
 
 MAX_EPOCHS = 3
 SEED = 20_240_601
@@ -85,14 +85,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCH
     NULL is a source like any other; sources missing from ``weights`` are not taken. Empty
     documents have no words and are taken zero words at a time. The same seed gives the same mix.
     """
-    docs = cut(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).alias("size")))
+    docs = checkpointed(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).alias("size")))
     sizes = docs.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.avg("size").alias("_mean")
     )
     weights = weights.select(F.col("source").alias("_for"), "weight")
     sizes = sizes.join(weights, F.col("source").eqNullSafe(F.col("_for")), "left").drop("_for")
     targets = source_targets(sizes, F.sum("source_size").over(Window.partitionBy()), max_epochs)
-    targets = cut(targets.select(
+    targets = checkpointed(targets.select(
         F.col("source").alias("_from"), "source_size", "target", "_mean",
         F.floor(F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))).alias("passes"),
     ))
@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCH
     long_sizes = long_docs.groupBy(F.col("source").alias("_from")).agg(F.sum("size").alias("_long"))
     long_docs = long_docs.join(long_sizes, F.col("source").eqNullSafe(F.col("_from"))).drop("_from")
     wanted_long = F.col("_rest") * F.col("_long") / F.col("source_size")
-    long_docs = cut(_seeded_sample(long_docs.withColumn("_wanted", wanted_long), "_wanted", seed).drop("_long"))
+    long_docs = checkpointed(_seeded_sample(long_docs.withColumn("_wanted", wanted_long), "_wanted", seed).drop("_long"))
     filled = long_docs.filter("extra").groupBy(F.col("source").alias("_from")).agg(F.sum("size").alias("_filled"))
     short_docs = rows.filter("size <= _mean").join(filled, F.col("source").eqNullSafe(F.col("_from")), "left")
     wanted_short = F.col("_rest") - F.coalesce("_filled", F.lit(0))
@@ -125,7 +125,7 @@ def cycling_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    return cut(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statusfold.llm.components import components
-from statusfold.llm.lineage import cut
 from statusfold.llm.text_arrays import Words, distinct, mix, shingles_of, slices, words_of
+from statusfold.session import checkpointed
 
 WIDTH = 5
 #: The similarity asked for, as a fraction: 100 * intersection >= 80 * union.
@@ -347,7 +347,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     Equal sets are linked, rows that repeat an id too. A NULL id is reported but never a component's id unless alone.
     """
     docs = docs.select("doc_id", "text")
-    summaries = cut(docs.mapInArrow(
+    summaries = checkpointed(docs.mapInArrow(
         _summaries, "doc_id long, set_id long, size long, outline binary, part int, counts binary"
     ))
     sets = summaries.filter("part IS NULL").select("doc_id", "set_id", "size")
@@ -359,20 +359,20 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     postings = docs.mapInArrow(_file_sets(levels.tobytes(), boundary), POSTING)
     lists = postings.repartition("key").sortWithinPartitions("key", "place", "size", "set_id")
-    meetings = cut(lists.mapInArrow(_scan_lists, MEETING).distinct())
+    meetings = checkpointed(lists.mapInArrow(_scan_lists, MEETING).distinct())
 
     outlined = summaries.filter("size > 0").select("set_id", "size", "outline").dropDuplicates(["set_id"])
     side = lambda name: outlined.select(*[
         F.col(old).alias(new) for old, new in (("set_id", name), ("size", f"size_{name}"), ("outline", f"outline_{name}"))
     ])
     pairs = meetings.filter("kind = 'pair'").select("a", "b").join(side("a"), "a").join(side("b"), "b")
-    pairs = cut(pairs.mapInArrow(_compare_outlines, "a long, b long"))
+    pairs = checkpointed(pairs.mapInArrow(_compare_outlines, "a long, b long"))
     blocks = _blocks(meetings)
     owners = sets.filter("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(
         meetings.filter("kind = 'hub'").select(F.col("b").alias("set_id"))
     ).distinct()
-    texts = cut(docs.join(owners.join(asked, "set_id"), "doc_id").select("set_id", "text"))
+    texts = checkpointed(docs.join(owners.join(asked, "set_id"), "doc_id").select("set_id", "text"))
     text_a = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     text_b = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
     links = (

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statusfold.llm.lineage import cut
+from statusfold.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -125,7 +125,7 @@ def trusted_contexts(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     Contexts and values form a graph. In each round a context is as good as the mean of its values,
     and an unknown value as good as one minus the chance that all its contexts mislead.
     """
-    edges = cut(seen.groupBy("context", "value").agg(F.max("known").alias("known")))
+    edges = checkpointed(seen.groupBy("context", "value").agg(F.max("known").alias("known")))
     score = edges.select("context", "value", "known", F.col("known").cast("double").alias("likely"))
     for _ in range(rounds):
         good = score.groupBy("context").agg(F.avg("likely").alias("good"), F.count_if("known").alias("seeds"))
@@ -135,7 +135,7 @@ def trusted_contexts(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             (1 - F.exp(F.sum(F.log1p(-F.least(F.col("good"), F.lit(0.999)))))).alias("likely"), F.max("known").alias("sure")
         )
         likely = likely.select("value", F.when(F.col("sure"), 1.0).otherwise(F.col("likely")).alias("likely"))
-        score = cut(joined.select("context", "value", "known").join(likely, "value"))
+        score = checkpointed(joined.select("context", "value", "known").join(likely, "value"))
     good = score.groupBy("context").agg(F.avg("likely").alias("good"), F.count_if("known").alias("seeds"))
     return good.filter((F.col("seeds") >= MIN_SEEDS) & (F.col("good") >= CONFIDENCE)).select("context", "good")
 
@@ -148,7 +148,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     texts have no spans. Repeated rows are reported each.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
-    found = cut(rows.mapInArrow(_scan, FOUND))
+    found = checkpointed(rows.mapInArrow(_scan, FOUND))
     seen = found.select("row", F.explode("contexts").alias("one")).select("row", "one.*")
     learned = seen.filter("NOT known").join(trusted_contexts(seen), "context")
     span = F.struct("start", F.concat_ws(":", F.lit("id"), "start", "end").alias("text"))

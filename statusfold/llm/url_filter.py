@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statusfold.llm.lineage import cut
+from statusfold.session import checkpointed
 
 #: (verdict, host, path prefix)
 RULES = (
@@ -94,13 +94,13 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, roun
         edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "links")
     )
     total = ways.groupBy("kind", "src").agg(F.sum("links").alias("total"))
-    steps = cut(ways.join(total, ["kind", "src"]).select("kind", "src", "dst", (F.col("links") / F.col("total")).alias("share")))
+    steps = checkpointed(ways.join(total, ["kind", "src"]).select("kind", "src", "dst", (F.col("links") / F.col("total")).alias("share")))
     start = seeds.select(
         "host", F.explode(F.map_from_arrays(
             F.array(F.lit("trust"), F.lit("distrust")), F.array("allowed", "blocked"))).alias("kind", "pages"),
     ).filter("pages > 0 AND host != ''")
     sums = start.agg(F.sum("pages")).first()[0] or 1
-    start = cut(start.select("kind", "host", (F.col("pages") / sums).alias("start")))
+    start = checkpointed(start.select("kind", "host", (F.col("pages") / sums).alias("start")))
     score = start.withColumnRenamed("start", "score")
     for number in range(1, rounds + 1):
         moved = score.withColumnRenamed("host", "src").join(steps, ["kind", "src"]).select(
@@ -109,7 +109,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, roun
         home = start.select("kind", "host", ((1 - damping) * F.col("start")).alias("score"))
         score = moved.unionByName(home).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if number % CUT_EVERY == 0:
-            score = cut(score)
+            score = checkpointed(score)
     one = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return score.groupBy("host").agg(one("trust"), one("distrust"))
 
@@ -130,7 +130,7 @@ def judge_urls(
     seeds = parsed.groupBy("host").agg(
         F.count_if(verdict == "allow").alias("allowed"), F.count_if(verdict == "block").alias("blocked")
     )
-    scores = propagate(cut(host_edges(parsed)), seeds)
+    scores = propagate(checkpointed(host_edges(parsed)), seeds)
     judged = F.when(F.col("distrust") > tolerance * F.col("trust"), "block").otherwise("allow")
     return parsed.join(scores, "host", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce(verdict, judged).alias("verdict"),

@@ -1,6 +1,6 @@
 """Job entry points: each takes a Spark session and a release folder, returns a DataFrame.
 
-A release folder holds the seven input tables as Parquet datasets named
+A release folder holds the input tables as Parquet datasets named
 after the tables. The functions here only open the inputs and call the
 plans; all logic lives in :mod:`statusfold.plans`.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from statusfold import config
 from statusfold.operators import categories, filters, hierarchy
 from statusfold.operators.ordering import with_position
-from statusfold.plans import audits, checklists, national, patches, regional
+from statusfold.plans import audits, changes, checklists, national, patches, regional, species_lists
 from statusfold.sinks import csv
-from statusfold.sources.tables import Inputs
+from statusfold.sources.tables import PREVIOUS, Inputs
 
 
 def _open(spark: SparkSession, input_dir: str) -> Inputs:
@@ -348,3 +348,23 @@ def european_csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
 def regional_status_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows and distinct taxa per dataset, former region and regional status column."""
     return audits.regional_status_counts(_open(spark, input_dir))
+
+
+def registry_name_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Names whose accepted taxon changed since the release before."""
+    return changes.registry_name_changes(_open(spark, input_dir).taxa, Inputs(spark, input_dir, PREVIOUS).taxa)
+
+
+def checklist_release_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What this release changes in the four published tables."""
+    return changes.checklist_release_diff(_open(spark, input_dir), Inputs(spark, input_dir, PREVIOUS))
+
+
+def wetland_species_flags(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Wetland-indicator column of both checklists, with the territories it holds for."""
+    return species_lists.wetland_species_flags(_open(spark, input_dir))
+
+
+def invasive_species_flags(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Invasive-species column of both checklists: national status and local ones."""
+    return species_lists.invasive_species_flags(_open(spark, input_dir))

@@ -195,6 +195,12 @@ def presence_flag(df: DataFrame, keys: Sequence[str], name: str, value: str = co
     return df.select(*keys).distinct().withColumn(name, F.lit(value))
 
 
+def distinct_values(value: Column, sep: str = " | ") -> Column:
+    """Aggregate: the distinct non-NULL texts of a group in code-point order, joined; NULL when none."""
+    found = F.array_sort(F.collect_set(value.cast("string")))
+    return F.when(F.size(found) > 0, F.array_join(found, sep))
+
+
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping duplicates; a column missing from a frame is NULL there."""
     out = frames[0]

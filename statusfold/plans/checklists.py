@@ -126,35 +126,32 @@ def flora_publication_order() -> list[SortKey]:
     return [SortKey("LB_NOM", nulls_last=True), SortKey("ord")]
 
 
-def fauna_checklist_sorted(inputs: Inputs) -> DataFrame:
-    """Fauna checklist rows with their publication ``position`` (1..n)."""
-    return with_position(fauna_rows_with_ord(inputs), fauna_publication_order())
-
-
-def flora_checklist_sorted(inputs: Inputs) -> DataFrame:
-    """Flora checklist rows with their publication ``position`` (1..n)."""
-    return with_position(flora_rows_with_ord(inputs), flora_publication_order())
+def grouped_fauna_taxa(taxa: DataFrame) -> DataFrame:
+    """The taxa of the fauna checklist with group and registry order; statuses take no part in either."""
+    rows = checklist_taxa(taxa, config.ANIMALIA, config.FAUNA_RANKS).select("ord", *TAXON_COLUMNS)
+    return drop_ungrouped(blank_to_null(rows).withColumn("Groupe", fauna_group()))
 
 
 def fauna_checklist_order(inputs: Inputs) -> DataFrame:
     """CD_REF and publication position of each fauna checklist row."""
-    return fauna_checklist_sorted(inputs).select("CD_REF", "position")
+    rows = grouped_fauna_taxa(inputs.taxa).select("CD_REF", "Groupe", "NOM_VERN", "ord")
+    return with_position(rows, fauna_publication_order()).select("CD_REF", "position")
 
 
 def flora_checklist_order(inputs: Inputs) -> DataFrame:
     """CD_REF and publication position of each flora checklist row."""
-    return flora_checklist_sorted(inputs).select("CD_REF", "position")
+    rows = checklist_taxa(inputs.taxa, config.PLANTAE, config.FLORA_RANKS).select("CD_REF", "LB_NOM", "ord")
+    return with_position(blank_to_null(rows), flora_publication_order()).select("CD_REF", "position")
 
 
 __all__ = [
     "fauna_checklist",
     "fauna_checklist_order",
-    "fauna_checklist_sorted",
     "fauna_checklist_taxa",
     "fauna_group",
     "fauna_group_classification",
     "flora_checklist",
     "flora_checklist_order",
-    "flora_checklist_sorted",
     "flora_checklist_taxa",
+    "grouped_fauna_taxa",
 ]

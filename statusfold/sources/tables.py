@@ -1,4 +1,4 @@
-"""Typed schemas of the seven input tables and a reader for their Parquet form.
+"""Typed schemas of the input tables and a reader for their Parquet form.
 
 A release folder holds one Parquet dataset per table, named after the table
 (``taxa.parquet``, ``statuses.parquet`` ...). Readers select columns by name so
@@ -49,7 +49,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ord", _L), ("CD_NOM", _S), ("LB_NOM", _S), ("LRR_N", _S), ("LRR_N_det", _S),
         ("LRR_H", _S), ("LRR_H_det", _S), ("LRR_P", _S), ("LRR_P_det", _S),
     ),
+    "previous_taxa": _schema(
+        ("CD_NOM", _L), ("ord", _L), ("CD_REF", _L), ("REGNE", _S), ("CLASSE", _S), ("ORDRE", _S),
+        ("FAMILLE", _S), ("GROUP2_INPN", _S), ("RANG", _S), ("FR", _S), ("HABITAT", _I), ("LB_NOM", _S),
+        ("NOM_COMPLET", _S), ("NOM_VERN", _S),
+    ),
+    "previous_statuses": _schema(
+        ("ord", _L), ("CD_REF", _L), ("REGNE", _S), ("CLASSE", _S), ("GROUP2_INPN", _S),
+        ("LB_TYPE_STATUT", _S), ("CODE_STATUT", _S), ("RQ_STATUT", _S), ("LB_ADM_TR", _S),
+    ),
+    "wetland_species": _schema(("ord", _L), ("CD_NOM", _L), ("LB_NOM", _S), ("STATUT", _S), ("LB_ADM_TR", _S)),
+    "invasive_species": _schema(("ord", _L), ("CD_NOM", _L), ("LB_NOM", _S), ("STATUT", _S), ("LB_ADM_TR", _S)),
 }
+# Where a release folder keeps the registry and the statuses of the release before.
+PREVIOUS = {"taxa": "previous_taxa", "statuses": "previous_statuses"}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,17 +77,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazily opened tables of one release folder, shared by the jobs of one run."""
+    """Lazily opened tables of one release folder, shared by the jobs of one run.
+
+    ``stored_as`` names tables that are read in place of others, as :data:`PREVIOUS` does
+    to run a job on the release before.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stored_as: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self._stored_as = stored_as or {}
         self._frames: dict[str, DataFrame] = {}
         self._dims: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            self._frames[name] = read_table(self.spark, self.root, self._stored_as.get(name, name))
         return self._frames[name]
 
     @property

@@ -190,3 +190,14 @@ def test_failing_and_accepted_statuses_are_written_apart(spark, small, tmp_path)
     assert sorted(map(str, failing.collect())) == sorted(map(str, jobs.validate_statuses(spark, small).collect()))
     written = spark.read.parquet(layer_path(spark, root, "audit", "Statuses"))
     assert written.where("accepted = 'true'").count() == jobs.Inputs(spark, small).statuses.count() - failing.count()
+
+
+def test_patch_fields_may_hold_separators_quotes_and_line_breaks(spark, tmp_path):
+    trimmed, typed = tmp_path / "trimmed.csv", tmp_path / "typed.csv"
+    trimmed.write_text('ord;CD_NOM;LB_NOM;LRR;LRR_det\n 1 ; 2 ; " a;b" ; null ; "x ""y""\nz" \n', encoding="utf-8")
+    assert [tuple(r) for r in text.scan_trimmed_patch(spark, str(trimmed)).collect()] == [(1, 2, " a;b", None, 'x ""y""\nz')]
+    names = [f.name for f in SCHEMAS["bird_patch_paca"].fields]
+    typed.write_text(";".join(names) + '\n1;" 12.0";"a ""b""";"";" x;\ny";null;"NA";null;null\n', encoding="utf-8")
+    assert [tuple(r) for r in text.scan_untrimmed_patch(spark, str(typed)).collect()] == [
+        (1, " 12.0", 'a "b"', "", " x;\ny", None, "NA", None, None)
+    ]

@@ -149,10 +149,12 @@ def _owned_sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
 
 
 POSTING = "key long, set_id long, size int, place int"
+#: Places of subset keys: for sets of the smaller of the two sizes that a key is made for, and of the larger.
+SMALLER, LARGER = -2, -1
 
 
 def _file_sets(levels: bytes, boundary: int):
-    """Postings of large sets and subset keys (place -1) of small ones; copies within a task file once."""
+    """Postings of large sets and subset keys (negative places) of small ones; copies within a task file once."""
     level_of = np.frombuffer(levels, np.uint8)
     smallest_listed = ceil(NUMERATOR * (boundary + 1) / DENOMINATOR)
 
@@ -177,7 +179,7 @@ def _file_sets(levels: bytes, boundary: int):
                             subsets = np.array(list(itertools.combinations(shingles, least_overlap(size, other))), np.uint64)
                             low, high = sorted((size, other))
                             values = mix(mix(subsets).sum(axis=1) + np.uint64(low * 1000 + high))
-                            file(values, owner, size, np.full(len(values), -1, np.int32))
+                            file(values, owner, size, np.full(len(values), SMALLER if size == low else LARGER, np.int32))
                 if size >= smallest_listed:
                     level = level_of[_bucket(shingles)]
                     rarest = np.lexsort((shingles, level))[: prefix_length(size)]
@@ -242,12 +244,13 @@ def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             elif key[0] == last and len(key) <= LONG_LIST:
                 held = rows[:, bounds[at] :]
             elif places[0] < 0:
-                # Members of the smaller size link with each other and with all of the larger size.
-                center = np.lexsort((sets, sizes))[0]
-                if key[0] == last:
-                    held = np.concatenate((rows[:, bounds[at] + center : bounds[at] + center + 1],), axis=1)
-                found["link"][0].append(np.full(len(sets), sets[center]))
-                found["link"][1].append(sets)
+                # Sets of the smaller size link with each other and with all of the larger size. They come first;
+                # without one, the sets of the larger size share too little to link by this key.
+                if places[0] == SMALLER:
+                    if key[0] == last:
+                        held = rows[:, bounds[at] : bounds[at] + 1]
+                    found["link"][0].append(np.full(len(sets), sets[0]))
+                    found["link"][1].append(sets)
             elif len(key) > LONG_LIST:
                 hub_key, hub = key[0], sets[0]
                 found["hub"][0].append(np.full(len(sets), hub))

@@ -17,6 +17,8 @@ def documents():
     texts = [
         TEXT, TEXT.replace(" ", "\n \t"), TEXT.upper(), near, near + " end", "one two", "one  two", "ONE two", None, "", "   ",
         " ".join(WORDS), " ".join(WORDS[:-1]), " ".join([*WORDS, "quay"]), "é " * 7, "word " * 30_000,
+        # Nine words make five shingles; another last word leaves four of six in common.
+        " ".join(WORDS[3:12]), " ".join([*WORDS[3:11], "quay"]),
     ]
     rows = [(100 - i, text, i, "x") for i, text in enumerate(texts)]
     # One text in seventy slightly different versions makes long inverted lists.

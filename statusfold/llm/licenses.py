@@ -1,14 +1,15 @@
 """Finding licence notices: Dice coefficient over word bigrams against licence templates.
 
-Every line of a text is a candidate, and so is the whole text, which catches notices that
-wrap. Two sets of a and b bigrams can reach a Dice score d only when a lies between
-b*d/(2-d) and b*(2-d)/d, so most lines are dropped by their size before any comparison. The rest meet
-the templates in a join on shared bigrams.
+Notices are looked for at every place of a text, within a line or over several. For each template the stretch of words
+with the highest score counts, whatever its length. Two stretches of a and b bigrams can reach a Dice score d only when a
+lies between b*d/(2-d) and b*(2-d)/d, so only places with enough of a template's bigrams close together are scored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
@@ -25,60 +26,82 @@ TEMPLATES = (
 )
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Complete licence texts: (licence, text)."""
+    folder = resources.files("statusfold.llm").joinpath("license_texts")
+    files = sorted(folder.iterdir(), key=lambda one: one.name)
+    return [(one.name.removesuffix(".txt"), one.read_text(encoding="utf-8")) for one in files if one.name.endswith(".txt")]
+
+
 def plain(text: Column) -> Column:
     """Lower-case text in which line breaks stay and other ASCII white space and signs are one space."""
     return F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-/:-`{-\x7F]+", " ")
 
 
-def pair_count(line: Column) -> Column:
-    """Number of neighbouring word pairs in a trimmed plain line."""
-    return F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit("")))
+def bigrams(texts: DataFrame, *keys: str) -> DataFrame:
+    """A row for each two neighbouring words of ``text``: ``keys``, place, pair (a hash), line and end_line."""
+    words = lambda line, number: F.transform(
+        F.filter(F.split(line, " "), lambda word: word != ""), lambda word: F.struct(word.alias("word"), (number + 1).alias("line"))
+    )
+    # Words leave the text in a generator, so that the pairs do not repeat the work above them.
+    found = texts.select(*keys, F.explode(F.array(F.flatten(F.transform(F.split(plain(F.col("text")), "\n"), words)))).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda word, after: F.struct(
+        F.when(after.isNotNull(), F.xxhash64(word["word"], after["word"])).alias("pair"),
+        word["line"].alias("line"), after["line"].alias("end_line"),
+    ))
+    return found.select(*keys, F.posexplode(pairs).alias("place", "two")).filter("two.pair IS NOT NULL").select(*keys, "place", "two.*")
 
 
-def bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
-    return F.array_distinct(F.array_compact(pairs))
+def best_stretch(hits: Column, start: Column, number: Column, size: Column, most: Column) -> Column:
+    """The highest score of a stretch that begins at hit ``start``, with the line it ends on; the shortest of equal ones."""
+    def longer(state: Column, hit: Column) -> Column:
+        shared = state["shared"] + (hit["before"] < start["place"]).cast("int")
+        dice = 2 * shared / (hit["place"] - start["place"] + 1 + size)
+        now = F.struct(dice.alias("dice"), (-hit["place"]).alias("place"), hit["end_line"].alias("end_line"))
+        return F.struct(shared.alias("shared"), F.greatest(state["best"], now).alias("best"))
+
+    none = F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("place"), F.lit(0).alias("end_line"))
+    state = F.struct(F.lit(0).alias("shared"), none.alias("best"))
+    return F.aggregate(F.slice(hits, number + 1, most), state, longer)["best"]
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Licence notices in ``docs`` (doc_id, text): doc_id, license, line, dice.
 
-    ``templates`` has columns license and text. One row per document and licence with the
-    best line, counted from 1, the first of equal ones; line 0 stands for the whole text. A
-    bigram that a line repeats counts in its size but matches once. Documents without a notice,
+    ``templates`` has columns license and text. Case, signs and white space do not count. One row per document and
+    licence with the best notice's line, counted from 1, the first of equal ones; line 0 stands for a notice over
+    several lines. A repeated bigram matches as often as the template holds it. Documents without a notice,
     NULL and empty texts give no row. Rows that repeat an id count as one document.
     """
-    known = templates.select("license", F.trim(F.replace(plain(F.col("text")), F.lit("\n"), F.lit(" "))).alias("line"))
-    known = known.select("license", pair_count(F.col("line")).alias("known"), bigrams(F.split("line", " ")).alias("pairs"))
-    bounds = known.agg(F.min("known"), F.max("known")).first()
-    least = max(1, (bounds[0] or 0) * threshold / (2 - threshold))
-    most = (bounds[1] or 0) * (2 - threshold) / threshold
-    known = known.select("license", "known", F.explode("pairs").alias("pair"))
-    texts = docs.select("doc_id", plain(F.col("text")).alias("plain"))
-    wrapped = F.when(F.contains("plain", F.lit("\n")), F.regexp_replace("plain", r"[ \n]+", " "))
-    # Lines leave the text in a generator, so that the size filter does not repeat the work above it.
-    sized = texts.select(
-        "doc_id", F.posexplode(F.concat(F.array(wrapped), F.split("plain", "\n"))).alias("place", "line")
-    ).withColumn("line", F.trim("line")).filter(pair_count(F.col("line")).between(least, most))
-    shared = (
-        sized.select(
-            "doc_id", "place", pair_count(F.col("line")).alias("own"), F.explode(bigrams(F.split("line", " "))).alias("pair"),
-        )
-        .join(known, "pair").groupBy("doc_id", "place", "license", "own", "known")
-        .agg(F.count_distinct("pair").alias("shared"))
-    )
-    dice = 2 * F.col("shared") / (F.col("own") + F.col("known"))
-    best = F.max(F.struct("dice", (-F.col("place")).alias("place")))
-    return (
-        shared.withColumn("dice", dice).filter(F.col("dice") >= threshold)
-        .groupBy("doc_id", "license").agg(best.alias("best"))
-        .select("doc_id", "license", (-F.col("best.place")).alias("line"), F.col("best.dice").alias("dice"))
+    known = bigrams(templates.withColumn("template", F.monotonically_increasing_id()), "template", "license")
+    known = known.groupBy("template", "license", "pair").agg(F.count("*").cast("int").alias("uses"))
+    known = known.withColumn("size", F.sum("uses").over(Window.partitionBy("template")).cast("int"))
+
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    hits = bigrams(rows, "doc_id", "row").join(F.broadcast(known), "pair").repartition("row")
+    # A bigram counts as often as its template holds it: not while that many earlier ones lie in the stretch.
+    notice = ["row", "doc_id", "template", "license", "size"]
+    places = hits.groupBy(*notice, "pair", "uses").agg(F.array_sort(F.collect_list(F.struct("place", "line", "end_line"))).alias("places"))
+    earlier = lambda number: F.when(number >= F.col("uses"), F.get("places", number - F.col("uses"))["place"])
+    places = places.select(*notice, F.transform("places", lambda one, number: F.struct(
+        one["place"].alias("place"), F.coalesce(earlier(number), F.lit(-1)).alias("before"),
+        one["line"].alias("line"), one["end_line"].alias("end_line"),
+    )).alias("places"))
+    least = F.greatest(F.lit(1), F.ceil(F.col("size") * threshold / (2 - threshold) - 1e-9).cast("int"))
+    most = F.floor(F.col("size") * (2 - threshold) / threshold + 1e-9).cast("int")
+    gathered = places.groupBy(*notice).agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("hits")).filter(F.size("hits") >= least)
+    starts = gathered.select("doc_id", "license", "size", "hits", F.posexplode("hits").alias("number", "start"))
+    starts = starts.filter(F.get("hits", F.col("number") + least - 1)["place"] - F.col("start.place") < most)
+    best = best_stretch(F.col("hits"), F.col("start"), F.col("number"), F.col("size"), most)
+    found = starts.select("doc_id", "license", "start.line", F.explode(F.array(best)).alias("best")).filter(F.col("best.dice") >= threshold)
+    line = F.when(F.col("line") == F.col("best.end_line"), F.col("line")).otherwise(0)
+    first = F.max(F.struct("best.dice", (line > 0).alias("whole"), (-line).alias("line")))
+    return found.groupBy("doc_id", "license").agg(first.alias("first")).select(
+        "doc_id", "license", (-F.col("first.line")).alias("line"), F.col("first.dice").alias("dice")
     )
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices of the ``documents`` table."""
-    templates = spark.createDataFrame(TEMPLATES, "license string, text string")
+    templates = spark.createDataFrame([*TEMPLATES, *full_texts()], "license string, text string")
     return find_licenses(spark.read.parquet(f"{folder}/documents.parquet"), templates)

@@ -1,6 +1,8 @@
 """Mixing, URL verdicts, chat formatting and licence notices on made-up rows."""
 
-from collections import defaultdict
+import itertools
+import random
+from collections import Counter, defaultdict
 
 from statusfold.llm import chat, licenses, mixing, url_filter
 
@@ -77,3 +79,35 @@ def test_license_notices(spark):
     ]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), templates).collect()
     assert {(row["doc_id"], row["license"], row["line"]) for row in found} == {(1, "MIT", 2), (2, "GPL-3.0", 0), (6, "all-rights-reserved", 1)}
+
+
+def test_license_notices_within_lines_over_lines_and_in_full(spark):
+    templates = spark.createDataFrame([*licenses.TEMPLATES, *licenses.full_texts()], "license string, text string")
+    full = dict(licenses.full_texts())
+    rows = [
+        (1, "Copyright 2024 Example. All rights reserved"), (2, "River notes.\nThis page is released under the MIT License"),
+        (3, "First line.\nThese notes are licensed under the\nApache License, Version 2.0, as before.\nLast line."),
+        (4, f"My code\n{full['GPL-3.0']}\nmore code"), (5, "All rivers reserved a right, all rights"), (6, "under the MIT License"),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), templates).collect()
+    assert {(row["doc_id"], row["license"], row["line"]) for row in found} == {
+        (1, "all-rights-reserved", 1), (2, "MIT", 2), (3, "Apache-2.0", 0), (4, "GPL-3.0", 0), (6, "MIT", 1),
+    }
+    assert {row["doc_id"]: row["dice"] for row in found}[4] == 1
+
+
+def test_license_scores_match_brute_force_over_all_stretches(spark):
+    draw = random.Random(3)
+    text = lambda least, most: [draw.choice("abcd") for _ in range(draw.randint(least, most))]
+    pairs = lambda words: Counter(itertools.pairwise(words))
+    known, texts = [text(2, 9) for _ in range(6)], [text(0, 25) for _ in range(40)]
+    expected = {}
+    for (row, words), (number, template) in itertools.product(enumerate(texts), enumerate(known)):
+        stretches = [pairs(words[i:j]) for i, j in itertools.combinations(range(len(words) + 1), 2) if j > i + 1]
+        score = max((2 * (one & pairs(template)).total() / (one.total() + len(template) - 1) for one in stretches), default=0)
+        if score >= 0.8:
+            expected[row, number] = score
+    templates = spark.createDataFrame([(str(number), " ".join(words)) for number, words in enumerate(known)], "license string, text string")
+    docs = spark.createDataFrame([(row, " ".join(words)) for row, words in enumerate(texts)], "doc_id long, text string")
+    found = licenses.find_licenses(docs, templates).collect()
+    assert {(row["doc_id"], int(row["license"])): row["dice"] for row in found} == expected

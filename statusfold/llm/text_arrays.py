@@ -19,7 +19,17 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+
+
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(1 << 16, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+#: Powers of the base and its inverse: all up to 65,535, and each 65,536th; any other is a product of two.
+_UP, _UP_FAR = _powers(_BASE), _powers(pow(_BASE, 1 << 16, 2**64))
+_DOWN, _DOWN_FAR = _powers(_INVERSE), _powers(pow(_INVERSE, 1 << 16, 2**64))
 
 _bytes = np.arange(256)
 IS_SPACE = (_bytes == 0x20) | ((_bytes >= 0x09) & (_bytes <= 0x0D))
@@ -42,18 +52,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers["up"]) < size:
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps)
-    return _powers["up"], _powers["down"]
+def _first_powers(size: int) -> np.ndarray:
+    return _UP[:size] if size <= len(_UP) else (_UP_FAR[: -(-size // len(_UP)), None] * _UP).ravel()[:size]
 
 
 @dataclass
 class Texts:
-    """Consecutive documents: their bytes, lower-cased A-Z, and where each begins."""
+    """Consecutive documents: their bytes and where each begins."""
 
     first: int  # row number of the first document in its batch
     data: np.ndarray
@@ -64,9 +69,8 @@ class Texts:
 
     def running_hash(self) -> np.ndarray:
         """Running sums from which ``hash_between`` gets the hash of any byte range."""
-        up, _ = _power_tables(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[: len(self.data)], out=sums[1:])
+        np.cumsum(_BYTE_VALUES[self.data] * _first_powers(len(self.data)), out=sums[1:])
         return sums
 
     def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,8 +84,7 @@ class Texts:
 
 
 def hash_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    _, down = _power_tables(len(sums))
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return mix((sums[ends] - sums[starts]) * _DOWN[starts & 0xFFFF] * _DOWN_FAR[starts >> 16])
 
 
 @dataclass
@@ -92,8 +95,8 @@ class Words:
     bounds: np.ndarray
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
-    """The texts of an Arrow column in order, a few megabytes at a time; NULL counts as empty."""
+def slices(column: pa.Array, size: int = SLICE_BYTES, lower: bool = True) -> Iterator[Texts]:
+    """The texts of an Arrow column in order, a few megabytes at a time, A-Z in lower case; NULL counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
         return
@@ -104,7 +107,8 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         part = offsets[first : last + 1]
-        yield Texts(first, LOWER[data[part[0] : part[-1]]], part - part[0])
+        own = data[part[0] : part[-1]]
+        yield Texts(first, LOWER[own] if lower else own, part - part[0])
         first = last
 
 

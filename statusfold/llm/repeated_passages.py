@@ -339,8 +339,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = texts.select("place", "version", "text").mapInArrow(_sample(length, IN_BATCH, SLICE_BYTES), _STRETCH).repartition("key")
     of_context = Window.partitionBy("key", "context").orderBy("place", "start")
     found = found.withColumn("first", F.rank().over(of_context) == 1)
-    weight = F.when(F.col("state") == FREQUENT, TOGETHER + 1).otherwise(1)
-    found = found.withColumn("others", F.sum(F.when(F.col("first"), weight)).over(Window.partitionBy("key")))
+    weight = F.when(F.col("state") == FREQUENT, TOGETHER + 1).when(F.col("first"), 1).otherwise(0)
+    found = found.withColumn("others", F.sum(weight).over(Window.partitionBy("key")))
     state = (
         F.when((F.col("state") == REPEATED) | ~F.col("first"), REPEATED)
         .when((F.col("state") == SCATTERED) | (F.col("others") > TOGETHER), SCATTERED).when(F.col("others") > 1, OPEN)

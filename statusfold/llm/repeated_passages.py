@@ -32,6 +32,9 @@ TOGETHER, IN_BATCH = 20_000, 1000
 #: What is known of a stretch: nothing, repeated, to be sorted, to be sorted by content, and nothing but that its mark is frequent.
 ASKED, REPEATED, OPEN, SCATTERED, FREQUENT = range(5)
 
+#: Place of documents without an id: behind all others.
+NO_ID = 2**63 - 1
+
 _POSITION = np.uint64((1 << 24) - 1)
 _STRETCH = "key long, context long, place long, version int, start long, count int, lead int, state int"
 _SORTED = "key long, place long, version int, start long, count int, lead int, state int, text binary"
@@ -333,10 +336,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     # Rows that share an id are told apart by a hash of their text.
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"),
         F.hash("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"),
     )
-    found = texts.select("place", "version", "text").mapInArrow(_sample(length, IN_BATCH, SLICE_BYTES), _STRETCH).repartition("key")
+    found = texts.mapInArrow(_sample(length, IN_BATCH, SLICE_BYTES), _STRETCH).repartition("key")
     of_context = Window.partitionBy("key", "context").orderBy("place", "start")
     found = found.withColumn("first", F.rank().over(of_context) == 1)
     weight = F.when(F.col("state") == FREQUENT, TOGETHER + 1).when(F.col("first"), 1).otherwise(0)
@@ -347,13 +350,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     row = ["place", "version"]
     marks = found.withColumn("state", state).filter("state IS NOT NULL").groupBy(*row).agg(
-        F.collect_set(F.struct("key", "start", "count", "lead", "state")).alias("marks")
+        F.collect_set(F.struct(F.when(F.col("state") == REPEATED, 0).otherwise(F.col("key")).alias("key"), "start", "count", "lead", "state")).alias("marks")
     )
+    # Both uses of this join need the same columns and rows, so the texts are shuffled once.
     marked = texts.join(marks, row, "left")
-    opened = marked.filter(F.exists("marks", lambda mark: mark["state"] != REPEATED)).select(*row, "text", "marks")
-    opened = opened.mapInArrow(_cut(length), _SORTED).repartition("key").sortWithinPartitions("key")
+    opened = marked.mapInArrow(_cut(length), _SORTED).repartition("key").sortWithinPartitions("key")
     spans = opened.mapInArrow(_resolve(length), _SPAN).groupBy(*row).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return marked.join(spans, row, "left").select("doc_id", "text", "marks", "spans").mapInArrow(
+    doc_id = F.when(F.col("place") != NO_ID, F.col("place")).alias("doc_id")
+    return marked.join(spans, row, "left").select(doc_id, "text", "marks", "spans").mapInArrow(
         _remove(length), "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
     )
 

@@ -65,11 +65,11 @@ def _ordered_text(value: str, order: str, sep: str) -> Column:
     return F.expr(f"listagg(`{value}`, {sql_string(sep)}) WITHIN GROUP (ORDER BY `{order}`)")
 
 
-def _ordered_array(item: str, order: str, value_field: str = "v") -> Column:
-    # Items are structs (order, value); sorting them restores source order.
-    return F.expr(
-        f"transform(array_sort(collect_list(`{item}`)), x -> x.`{value_field}`)"
-    )
+def _in_a_family(count: int) -> Column:
+    found = F.lit(False)
+    for i in range(count):
+        found = found | F.col(f"_f{i}")
+    return found
 
 
 def fold_ordered(
@@ -79,14 +79,16 @@ def fold_ordered(
     families: Mapping[str, Column | None],
     parts: Sequence[Part],
     counts: Mapping[str, str] | None = None,
+    lists: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Fold ``df`` into one row per distinct ``keys`` (NULL a key of its own).
 
     ``families`` maps a family name to its row condition (None: every row).
-    ``counts`` maps an output column to a family whose rows it counts.
+    ``counts`` maps an output column to a family whose rows it counts. ``lists`` maps an output
+    column to values that are carried along as an array, NULL ones left out; rows with such a value need no family.
     """
     keys = list(keys)
-    counts = dict(counts or {})
+    counts, lists = dict(counts or {}), dict(lists or {})
     fam_names = list(families)
     staged_cols = [F.col(k) for k in keys] + [F.col(order).alias("_ord")]
     for i, name in enumerate(fam_names):
@@ -96,46 +98,41 @@ def fold_ordered(
     for j, part in enumerate(parts):
         if not part.flag:
             staged_cols.append(part.value.alias(f"_v{j}"))
+    staged_cols += [value.alias(f"_l{k}") for k, value in enumerate(lists.values())]
     staged = df.select(*staged_cols)
     # Rows of no family would create groups with nothing in them.
-    any_family = None
-    for i in range(len(fam_names)):
-        any_family = F.col(f"_f{i}") if any_family is None else any_family | F.col(f"_f{i}")
-    staged = staged.where(any_family)
-
-    def item_exprs(src: DataFrame) -> DataFrame:
-        cols = [F.col(k) for k in keys] + [F.col("_ord")]
-        cols += [F.col(f"_f{i}") for i in range(len(fam_names))]
-        for j, part in enumerate(parts):
-            if part.flag:
-                continue
-            in_family = F.col(f"_f{fam_index[part.family]}")
-            v = F.col(f"_v{j}")
-            if part.distinct:
-                keep = in_family if part.null_as is not None else in_family & v.isNotNull()
-                cols.append(F.when(keep, F.struct(F.col("_ord").alias("o"), v.alias("v"))).alias(f"_i{j}"))
-            else:
-                item = v if part.null_as is None else F.coalesce(v, F.lit(part.null_as))
-                cols.append(F.when(in_family, item).alias(f"_i{j}"))
-        return src.select(*cols)
-
-    def level_one(src: DataFrame, group: list[str]) -> DataFrame:
-        aggs = [F.count(F.when(F.col(f"_f{i}"), 1)).alias(f"_n{i}") for i in range(len(fam_names))]
-        for j, part in enumerate(parts):
-            if part.flag:
-                continue
-            if part.distinct:
-                aggs.append(F.array_distinct(_ordered_array(f"_i{j}", "_ord")).alias(f"_p{j}"))
-            else:
-                aggs.append(_ordered_text(f"_i{j}", "_ord", part.sep).alias(f"_p{j}"))
-        return src.groupBy(*group).agg(*aggs)
-
-    items = item_exprs(staged)
+    wanted = _in_a_family(len(fam_names))
+    for k in range(len(lists)):
+        wanted = wanted | F.col(f"_l{k}").isNotNull()
+    staged = staged.where(wanted)
+
     bucket_rows = int_setting(df.sparkSession, config.BUCKET_ROWS_KEY, config.DEFAULT_BUCKET_ROWS)
     # A text order (department names) has few values for each key and needs no ranges.
     numbered = isinstance(df.schema[order].dataType, T.NumericType)
     bucket = F.floor(F.col("_ord") / F.lit(bucket_rows)).cast("long") if numbered else F.lit(0).cast("long")
-    partial = level_one(items.withColumn("_bucket", bucket), keys + ["_bucket"])
+    # One array of rows in source order serves all parts.
+    carried = ["_ord", *(c for c in staged.columns if c[:2] in ("_f", "_v"))]
+    aggs = [F.array_sort(F.collect_list(F.when(_in_a_family(len(fam_names)), F.struct(*carried)))).alias("_rows")]
+    aggs += [F.collect_list(f"_l{k}").alias(f"_l{k}") for k in range(len(lists))]
+    ranges = staged.groupBy(*keys, bucket.alias("_bucket")).agg(*aggs)
+
+    def partial_items(j: int, part: Part) -> Column:
+        member, value = f"_f{fam_index[part.family]}", f"_v{j}"
+        keep = lambda row: row[member] if part.null_as is not None else row[member] & row[value].isNotNull()
+        items = F.transform(F.filter("_rows", keep), lambda row: row[value])
+        if part.distinct:
+            return F.array_distinct(items)
+        text = F.array_join(items, part.sep) if part.null_as is None else F.array_join(items, part.sep, part.null_as)
+        return F.when(F.size(items) > 0, text)
+
+    def rows_of(i: int) -> Column:
+        return F.size(F.filter("_rows", lambda row: row[f"_f{i}"]))
+
+    partial = ranges.select(
+        *keys, "_bucket", *(f"_l{k}" for k in range(len(lists))),
+        *(rows_of(i).alias(f"_n{i}") for i in range(len(fam_names))),
+        *(partial_items(j, part).alias(f"_p{j}") for j, part in enumerate(parts) if not part.flag),
+    )
     merge = [F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(fam_names))]
     for j, part in enumerate(parts):
         if part.flag:
@@ -145,6 +142,7 @@ def fold_ordered(
             merge.append(F.array_distinct(F.flatten(in_order)).alias(f"_p{j}"))
         else:
             merge.append(_ordered_text(f"_p{j}", "_bucket", part.sep).alias(f"_p{j}"))
+    merge += [F.flatten(F.collect_list(f"_l{k}")).alias(f"_l{k}") for k in range(len(lists))]
     folded = partial.groupBy(*keys).agg(*merge)
 
     out = [F.col(k) for k in keys]
@@ -165,6 +163,7 @@ def fold_ordered(
         out.append(F.when(present, text).alias(part.name))
     for name, family in counts.items():
         out.append(F.col(f"_n{fam_index[family]}").cast("bigint").alias(name))
+    out += [F.col(f"_l{k}").alias(name) for k, name in enumerate(lists)]
     return folded.select(*out)
 
 

@@ -7,9 +7,8 @@ Departmental plant protections are rolled up per department first.
 
 All families of one table are folded in one aggregation keyed by
 (REGION, CD_REF), which already gives the merged row of the families that
-have at most one row per key. Patch lists are not folded (each line stays a
-row), so only the regions a patch applies to go through null-safe full outer
-joins with their patch rows.
+have at most one row per key. Patch lines are not merged: they pass through the
+same aggregation as arrays, and each becomes a row of its own again.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from statusfold.operators.filters import (
     outside_override_scope,
 )
 from statusfold.operators.hierarchy import bird_source_routing, region_bridge
-from statusfold.operators.joins import attach_departments, null_safe_full_merge
+from statusfold.operators.joins import attach_departments
 from statusfold.plans.patches import BIRD_PATCH_VALUES, resolved_patch
 from statusfold.sources.tables import Inputs
 
@@ -206,50 +205,42 @@ def lrr_birds_paca(inputs: Inputs) -> DataFrame:
     return _patch_rows(inputs, "bird_patch_paca", "bird_source", "paca_patch", BIRD_PATCH_VALUES)
 
 
+def _lines_as_facts(lines: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
+    """Patch lines in the shape of scoped facts, each one a struct in column ``name``."""
+    return lines.select(*KEYS, F.lit(0).cast("long").alias("ord"), F.struct(*values).alias(name))
+
+
 def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
     """Regional fauna table: protection, red lists by season and determinance, patches applied.
 
-    One fold gives, per (REGION, CD_REF), the families that have at most one
-    row per key: protection, determinance, the registry red list of regions
-    outside Auvergne-Rhône-Alpes and the registry birds of unpatched regions.
-    Those rows are final for unpatched regions. In patched regions the red
-    list (registry facts left by the override, plus the newer list's lines)
-    and the bird patch lines may hold several rows per key, so only these
-    regions go through null-safe full outer joins, each fact still folded once.
+    One pass over the status lines folds, per (REGION, CD_REF), the families that have one row per key.
+    Patch lines go through the same fold as arrays. A taxon then has a row for each pair of a red-list
+    line (its registry facts, and every line of the newer list) and a bird line.
     """
     facts = scoped_facts(inputs, [config.ANIMALIA], [config.LRR, config.PR, config.ZNIEFF])
+    birds = union_by_name([lrr_birds_aura(inputs), lrr_birds_paca(inputs)])
+    facts = union_by_name([
+        facts,
+        _lines_as_facts(lrr_aura_patch_rows(inputs), "_red_list", ("LRR", "LRR_det")),
+        _lines_as_facts(birds, "_birds", BIRD_COLUMNS),
+    ])
     families = {
         "PR": pr_condition(),
-        "LRR": lrr_registry_condition(),
+        "LRR": lrr_registry_condition() | lrr_aura_registry_condition(),
         "LRR_N": birds_registry_condition(),
         "ZNIEFF": znieff_condition(),
     }
     parts = pr_parts(" , ") + lrr_parts() + bird_registry_parts() + znieff_parts()
-    folded = _with_blank_seasons(_fold(inputs, facts, families, parts))
+    lists = {name: F.col(name) for name in ("_red_list", "_birds")}
+    folded = _with_blank_seasons(fold_ordered(facts, KEYS, "ord", families, parts, lists=lists))
 
-    routed = routing(inputs).select(
-        F.col("REGION").alias("_region"),
-        ((F.col("bird_source") != "registry") | (F.col("lrr_source") != "registry")).alias("_patched"),
-    )
-    folded = folded.join(routed, F.col("REGION") == F.col("_region"))
-    plain = folded.where(~F.col("_patched")).select(*config.FAUNA_REGION_COLUMNS)
-    # Patched regions take their birds from a patch, so the registry bird columns are empty there.
-    single = folded.where("_patched").select(
-        *KEYS, "PR", "PR_det", F.col("LRR").alias("_lrr"), F.col("LRR_det").alias("_lrr_det"),
-        "ZNIEFF", "ZNIEFF_det",
-    )
-    aura_registry = _single(
-        inputs, config.ANIMALIA, [config.LRR], lrr_aura_registry_condition(), "LRR", lrr_parts()
-    )
-    lrr_lines = union_by_name([aura_registry, lrr_aura_patch_rows(inputs)])
-    bird_lines = union_by_name([lrr_birds_aura(inputs), lrr_birds_paca(inputs)])
-    merged = null_safe_full_merge([lrr_lines, single, bird_lines], KEYS)
-    # A region's red list comes either from the override (AURA) or from the registry fold.
-    merged = merged.withColumns(
-        {"LRR": F.coalesce("LRR", "_lrr"), "LRR_det": F.coalesce("LRR_det", "_lrr_det")}
-    )
-    rows = union_by_name([plain, merged.select(*config.FAUNA_REGION_COLUMNS)])
-    return blank_to_null(rows)
+    registry = F.struct("LRR", "LRR_det")
+    red_list = F.when(F.col("LRR").isNotNull(), F.concat(F.array(registry), "_red_list")).otherwise(F.col("_red_list"))
+    # No region has birds from both its patch and the registry.
+    bird_list = F.when(F.size("_birds") > 0, F.col("_birds")).otherwise(F.array(F.struct(*BIRD_COLUMNS)))
+    rows = folded.select(*KEYS, "PR", "PR_det", "ZNIEFF", "ZNIEFF_det", F.explode_outer(red_list).alias("one"), bird_list.alias("birds"))
+    rows = rows.select("*", F.explode("birds").alias("bird")).select(*KEYS, "PR", "PR_det", "ZNIEFF", "ZNIEFF_det", "one.*", "bird.*")
+    return blank_to_null(rows.select(*config.FAUNA_REGION_COLUMNS))
 
 
 def territory_lines(inputs: Inputs) -> DataFrame:
@@ -296,19 +287,41 @@ def pd_flora_by_region(inputs: Inputs) -> DataFrame:
     )
 
 
+def _flora_reach(inputs: Inputs) -> DataFrame:
+    """Labels under which plant facts reach a region: departments for departmental protections, the bridge for others."""
+    by_scope = bridge(inputs).select("label", "REGION", "via_region", F.lit(False).alias("departmental"))
+    lines = territory_lines(inputs).where(F.col("anc_reg").isNotNull())
+    by_department = lines.select(F.col("dep").alias("label"), F.col("anc_reg").alias("REGION"), F.lit(False).alias("via_region"), F.lit(True).alias("departmental"))
+    return by_scope.unionByName(by_department)
+
+
 def flora_regional_statuses(inputs: Inputs) -> DataFrame:
-    """Regional flora table: protection, red list, departmental protections and determinance."""
-    facts = scoped_facts(inputs, [config.PLANTAE], [config.LRR, config.PR, config.ZNIEFF])
+    """Regional flora table: protection, red list, departmental protections and determinance.
+
+    One pass over the status lines: facts are folded per region, taxon and, for departmental protections,
+    department; the few rows of each taxon are then joined, departments in name order.
+    """
+    types = [config.LRR, config.PR, config.ZNIEFF, config.PD]
+    facts = local_statuses(inputs.statuses.where(is_value("REGNE", config.PLANTAE)), types)
+    reach = inputs.dimension("flora_reach", _flora_reach)
+    same_kind = reach["departmental"] == (facts["LB_TYPE_STATUT"] == config.PD)
+    scoped = facts.join(reach, (facts["LB_ADM_TR"] == reach["label"]) & same_kind)
+    scoped = scoped.withColumn("dep", F.when(F.col("departmental"), F.col("label")))
     families = {
         "PR": pr_condition(),
         "LRR": _type(config.LRR) & _via_region(),
         "ZNIEFF": znieff_condition(),
+        "PD": _type(config.PD),
     }
-    parts = pr_parts(", ") + lrr_parts() + znieff_parts()
-    folded = _fold(inputs, facts, families, parts)
-    pd = pd_flora_by_region(inputs)
-    # Each side holds at most one row per key, so the full merge is a union folded per key.
-    both = union_by_name([folded, pd])
-    value_cols = [c for c in config.FLORA_REGION_COLUMNS if c not in KEYS]
-    merged = both.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in value_cols])
+    parts = pr_parts(", ") + lrr_parts() + znieff_parts() + [
+        codes("PD", "PD", F.col("CODE_STATUT"), " , "), remarks("PD_det", "PD", F.col("RQ_STATUT")),
+    ]
+    folded = fold_ordered(scoped, [*KEYS, "dep"], "ord", families, parts)
+    departments = F.array_sort(F.collect_list(F.when(F.col("dep").isNotNull(), F.struct("dep", "PD", "PD_det"))))
+    # All other families lie in the one row without a department.
+    others = [c for c in config.FLORA_REGION_COLUMNS if c not in (*KEYS, "PD", "PD_det")]
+    merged = folded.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in others], departments.alias("deps"))
+    fragments = F.transform("deps", lambda one: label_value(one["dep"], one["PD"]))
+    notes = F.filter(F.transform("deps", lambda one: one["PD_det"]), lambda text: text != "")
+    merged = merged.withColumns({"PD": F.array_join(fragments, ", "), "PD_det": F.array_join(notes, ", ")})
     return blank_to_null(merged.select(*config.FLORA_REGION_COLUMNS))

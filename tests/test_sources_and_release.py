@@ -201,3 +201,36 @@ def test_patch_fields_may_hold_separators_quotes_and_line_breaks(spark, tmp_path
     assert [tuple(r) for r in text.scan_untrimmed_patch(spark, str(typed)).collect()] == [
         (1, " 12.0", 'a "b"', "", " x;\ny", None, "NA", None, None)
     ]
+
+
+def test_quoted_null_is_text_and_bare_null_is_missing(spark, tmp_path):
+    # Made-up records; remarks also hold the bare token between separators and on a line of its own.
+    header = ",".join(f.name for f in SCHEMAS["statuses"].fields)
+    remark = 'a,null,b\nnull\nnull,c,null'
+    lines = [
+        f'1,5,5,null,"null", null ,"n","T","PN","null","l","{remark}","France","lvl",1,null',
+        '2,6,null,"x, ""null""",x,g,n,T,PN,null,l,"null ",France,lvl,null,"null"',
+    ]
+    path = _write(f"{tmp_path}/bdc/part-0.csv", "\n".join([header, *lines]) + "\n")
+    rows = {r["ord"]: r for r in text.scan_statuses(spark, os.path.dirname(path)).collect()}
+    first, second = rows[1], rows[2]
+    assert (first["REGNE"], first["CLASSE"], first["GROUP2_INPN"], first["CODE_STATUT"], first["FULL_CITATION"]) == (None, "null", None, "null", None)
+    assert first["RQ_STATUT"] == remark
+    assert (second["CD_REF"], second["REGNE"], second["CODE_STATUT"], second["CD_DOC"], second["FULL_CITATION"]) == (None, 'x, "null"', None, None, "null")
+
+    names = ";".join(f.name for f in SCHEMAS["bird_patch_paca"].fields)
+    path = _write(f"{tmp_path}/paca/part-0.csv", f'{names}\n1;"null";null; null;"a;null;b";null;"";"null";null\n')
+    assert [tuple(r) for r in text.scan_untrimmed_patch(spark, os.path.dirname(path)).collect()] == [
+        (1, "null", None, " null", "a;null;b", None, "", "null", None)
+    ]
+    names = ";".join(f.name for f in SCHEMAS["redlist_patch_aura"].fields)
+    path = _write(f"{tmp_path}/aura/part-0.csv", f'{names}\n 1 ; 2 ; "null" ; null ;null\n')
+    assert [tuple(r) for r in text.scan_trimmed_patch(spark, os.path.dirname(path)).collect()] == [(1, 2, "null", None, None)]
+
+
+def test_a_record_of_another_length_stops_the_read(spark, tmp_path):
+    names = ";".join(f.name for f in SCHEMAS["redlist_patch_aura"].fields)
+    for number, record in enumerate(("1;2;x;VU", "1;2;x;VU;d;more")):
+        path = _write(f"{tmp_path}/{number}/part-0.csv", f"{names}\n{record}\n")
+        with pytest.raises(Exception, match="MALFORMED"):
+            text.scan_trimmed_patch(spark, os.path.dirname(path)).collect()

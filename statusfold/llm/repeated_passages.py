@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from statusfold.llm.text_arrays import SLICE_BYTES, Texts, hash_between, mix, slices
+from statusfold.llm.text_arrays import SLICE_BYTES, Texts, binary_parts, expand, hash_between, mix, slices, texts_of, whole_keys
 
 LENGTH = 100
 #: Stretches of one mark that a task sorts together, and those a batch of documents may hold before they are dealt by content.
@@ -41,11 +41,6 @@ _SORTED = "key long, place long, version int, start long, count int, lead int, s
 _SPAN = "place long, version int, start long, end long"
 
 
-def _expand(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``firsts[i]``, ``firsts[i] + 1``, ... for ``counts[i]`` numbers each."""
-    return np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
-
-
 def _pieces(column: pa.Array, length: int, size: int) -> Iterator[tuple[int, Texts]]:
     """Slices of texts with the place each begins at; longer documents come in pieces that overlap by one string."""
     for texts in slices(column, size, lower=False):
@@ -64,7 +59,7 @@ def stretches(texts: Texts, length: int) -> list[np.ndarray]:
     """
     gram = max(1, length // 3)
     valid = np.maximum(np.diff(texts.offsets) - length + 1, 0)
-    starts = _expand(texts.offsets[:-1], valid)
+    starts = expand(texts.offsets[:-1], valid)
     if not len(starts):
         return [np.empty(0, np.int64)] * 6
     sums = texts.running_hash()
@@ -153,19 +148,18 @@ def _cut(length: int) -> Callable:
                         continue
                     row, begin, counts, leads, keys = rows[part], start[part], count[part].astype(np.int64), lead[part], key[part]
                     if wanted == SCATTERED:
-                        row, begin, leads = np.repeat(row, counts), _expand(begin, counts), np.zeros(counts.sum(), np.int32)
+                        row, begin, leads = np.repeat(row, counts), expand(begin, counts), np.zeros(counts.sum(), np.int32)
                         counts = np.ones(len(row), np.int64)
                     sizes = counts + length - 1
-                    ends = np.concatenate(([0], np.cumsum(sizes)))
-                    text = data[_expand(offsets[row] + begin, sizes)]
+                    binary = binary_parts(data, offsets[row] + begin, sizes)
                     states = np.full(len(row), wanted)
                     if wanted == SCATTERED:
-                        keys = hash_between(Texts(0, text, ends).running_hash(), ends[:-1], ends[1:]).view(np.int64)
+                        texts = texts_of(binary)
+                        keys = hash_between(texts.running_hash(), texts.offsets[:-1], texts.offsets[1:]).view(np.int64)
                         # Of equal strings in a batch only the first takes part.
                         place = batch.column("place").to_numpy()[row]
                         states, keys = _settle(keys, keys, place, begin)
                         states = np.where(states == REPEATED, REPEATED, wanted)
-                    binary = pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
                     picked = pa.array(row)
                     yield pa.RecordBatch.from_arrays([
                         pa.array(keys), batch.column("place").take(picked), batch.column("version").take(picked), pa.array(begin),
@@ -231,48 +225,25 @@ def _same_bytes(data: np.ndarray, one: np.ndarray, other: np.ndarray, length: in
     return same
 
 
-def _whole_keys(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Rows sorted by key as tables of about ``size`` bytes that never part a key."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes >= size:
-            table = pa.Table.from_batches(held)
-            keys = table.column("key").to_numpy()
-            cut = int(np.argmax(keys == keys[-1]))
-            if cut:
-                yield table.slice(0, cut)
-            held = table.slice(cut).combine_chunks().to_batches()
-            held_bytes = sum(one.nbytes for one in held) * (1 if cut else 0)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _resolve(length: int) -> Callable:
     """Spans of the strings that occur earlier too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_keys(batches, 2_000_000):
-            if not table.num_rows:
-                continue
-            batch = table.combine_chunks().to_batches()[0]
+        for batch in whole_keys(batches, 2_000_000):
             key, place, start, count, lead, state = (
                 batch.column(name).to_numpy() for name in ("key", "place", "start", "count", "lead", "state")
             )
-            text = batch.column("text")
-            offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
-            data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-            offsets = offsets - offsets[0]
+            texts = texts_of(batch.column("text"))
+            data, offsets = texts.data, texts.offsets
             counts = count.astype(np.int64)
-            row, starts = np.repeat(np.arange(len(key)), counts), _expand(offsets[:-1], counts)
+            row, starts = np.repeat(np.arange(len(key)), counts), expand(offsets[:-1], counts)
             step = starts - offsets[row]
             position, mark = start[row] + step, lead[row] - step
             # Suffixes are sorted where key and place of the mark agree; the first document comes first among equal ones.
             order = np.lexsort((position, place[row], mark, key[row]))
             new = np.ones(len(order), bool)
             new[1:] = (key[row[order[1:]]] != key[row[order[:-1]]]) | (mark[order[1:]] != mark[order[:-1]])
-            sums = Texts(0, data, offsets).running_hash()
+            sums = texts.running_hash()
             order = order[sort_suffixes(data, sums, starts[order], np.cumsum(new), length)]
             one, other = starts[order[:-1]], starts[order[1:]]
             equal = ~new[1:] & (hash_between(sums, one, one + length) == hash_between(sums, other, other + length))

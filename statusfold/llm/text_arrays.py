@@ -87,6 +87,44 @@ def hash_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _DOWN[starts & 0xFFFF] * _DOWN_FAR[starts >> 16])
 
 
+def expand(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``firsts[i]``, ``firsts[i] + 1``, ... for ``counts[i]`` numbers each."""
+    return np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
+
+
+def binary_parts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Stretches of ``data`` as an Arrow column of binary values."""
+    ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[expand(starts, sizes)])])
+
+
+def texts_of(column: pa.Array) -> Texts:
+    """All values of a binary column as consecutive documents."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    buffer = column.buffers()[2]
+    data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]] if buffer and buffer.size else np.empty(0, np.uint8)
+    return Texts(0, data, offsets - offsets[0])
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by key in batches of about ``size`` bytes that never part a key."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            table = pa.Table.from_batches(held).combine_chunks()
+            keys = table.column("key").to_numpy()
+            cut = int(np.argmax(keys == keys[-1]))
+            if cut:
+                yield from table.slice(0, cut).combine_chunks().to_batches()
+            held = table.slice(cut).to_batches()
+            held_bytes = sum(one.nbytes for one in held) if cut else 0
+    table = pa.Table.from_batches(held).combine_chunks() if held else None
+    if table is not None and table.num_rows:
+        yield from table.to_batches()
+
+
 @dataclass
 class Words:
     """Word hashes of consecutive documents; ``bounds`` holds each document's first word."""

@@ -19,7 +19,9 @@ PART = "struct<type:string,text:string,uri:string,units:int>"
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """Text without control strings; a leading ``|`` is escaped too, as the text before may end in ``<``."""
+    inner = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.when(inner.startswith("|"), F.concat(F.lit("\\"), inner)).otherwise(inner)
 
 
 def unescape(text: Column) -> Column:

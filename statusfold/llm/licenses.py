@@ -53,7 +53,10 @@ def bigrams(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def best_stretch(hits: Column, start: Column, number: Column, size: Column, most: Column) -> Column:
-    """The highest score of a stretch that begins at hit ``start``, with the line it ends on; the shortest of equal ones."""
+    """The highest score of a stretch that begins at hit ``start``, with the line it ends on; the shortest of equal ones.
+
+    Only the ``most`` hits after the start can belong to it, so a long text costs no more for each hit than a short one.
+    """
     def longer(state: Column, hit: Column) -> Column:
         shared = state["shared"] + (hit["before"] < start["place"]).cast("int")
         dice = 2 * shared / (hit["place"] - start["place"] + 1 + size)
@@ -90,13 +93,18 @@ def find_licenses(docs: DataFrame, templates: DataFrame, threshold: float = THRE
     least = F.greatest(F.lit(1), F.ceil(F.col("size") * threshold / (2 - threshold) - 1e-9).cast("int"))
     most = F.floor(F.col("size") * (2 - threshold) / threshold + 1e-9).cast("int")
     gathered = places.groupBy(*notice).agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("hits")).filter(F.size("hits") >= least)
-    starts = gathered.select("doc_id", "license", "size", "hits", F.posexplode("hits").alias("number", "start"))
-    starts = starts.filter(F.get("hits", F.col("number") + least - 1)["place"] - F.col("start.place") < most)
-    best = best_stretch(F.col("hits"), F.col("start"), F.col("number"), F.col("size"), most)
-    found = starts.select("doc_id", "license", "start.line", F.explode(F.array(best)).alias("best")).filter(F.col("best.dice") >= threshold)
-    line = F.when(F.col("line") == F.col("best.end_line"), F.col("line")).otherwise(0)
-    first = F.max(F.struct("best.dice", (line > 0).alias("whole"), (-line).alias("line")))
-    return found.groupBy("doc_id", "license").agg(first.alias("first")).select(
+    def notice_at(start: Column, number: Column) -> Column:
+        best = best_stretch(F.col("hits"), start, number, F.col("size"), most)
+        near = F.get("hits", number + least - 1)["place"] - start["place"] < most
+        return F.when(near, F.struct(best["dice"].alias("dice"), start["line"].alias("line"), best["end_line"].alias("end_line")))
+
+    def ranked(one: Column) -> Column:
+        line = F.when(one["line"] == one["end_line"], one["line"]).otherwise(0)
+        return F.struct(one["dice"].alias("dice"), (line > 0).alias("whole"), (-line).alias("line"))
+
+    scored = gathered.select("doc_id", "license", F.transform("hits", notice_at).alias("found"))
+    first = F.array_max(F.transform(F.filter("found", lambda one: one["dice"] >= threshold), ranked)).alias("first")
+    return scored.select("doc_id", "license", first).groupBy("doc_id", "license").agg(F.max("first").alias("first")).filter("first IS NOT NULL").select(
         "doc_id", "license", (-F.col("first.line")).alias("line"), F.col("first.dice").alias("dice")
     )
 

@@ -136,11 +136,16 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_by_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each row once per copy, numbered in ``epoch``."""
+    """``docs`` as the mix takes them: each row once per copy, numbered in ``epoch`` (``mix_epoch`` where that name is taken).
+
+    Texts that are NULL or have no words carry no weight and stay out unless their source is taken whole. Rows that
+    share an id, and all rows without one, are taken equally often.
+    """
     sized = _sized(docs)
-    mix = mix_sources(sized, cycling_weights(sized)).filter("copies > 0").groupBy("doc_id").agg(
+    mix = mix_sources(sized, cycling_weights(sized)).filter("copies > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(
         F.max("copies").alias("_copies")
     )
-    return docs.join(mix, "doc_id").withColumn(
-        "epoch", F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    ).drop("_copies")
+    number = "mix_epoch" if "epoch" in docs.columns else "epoch"
+    return docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn(
+        number, F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    ).drop("_taken_id", "_copies")

@@ -25,8 +25,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: Words that may be identifiers have at least four digits among 6 to 80 signs.
-_WORD_WITH_DIGIT = re.compile(r"\S*[0-9]\S*")
+#: What may be an identifier: digits written in groups, a word with a digit, or whatever follows a label such as ``user:``.
+_CANDIDATE = re.compile(
+    r"(?<!\S)[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?![^\s.,;:!?)])|(?<!\S)[^\s0-9]*+[0-9]\S*+|(?<=[:=#] )[^\s0-9]++"
+)
 
 ROUNDS = 4
 #: Distinct seed values that a context must have preceded, and the confidence it must reach.
@@ -57,7 +59,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     if not _DIGIT.search(text):
         return spans
     for found in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found[0].split(".")):
+        parts = [part.lstrip("0") for part in found[0].split(".")]
+        if all(len(part) < 4 and int(part or "0") <= 255 for part in parts):
             spans.append(("ip", *found.span()))
     for found in _CARD.finditer(text):
         digits = found[0].replace(" ", "").replace("-", "")
@@ -79,17 +82,18 @@ def _context(text: str, start: int) -> str:
 
 
 def contexts(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """(context, value, start, end, known) of base spans and of other words that may be identifiers."""
+    """(context, value, start, end, known) of base spans and of other values that may be identifiers."""
     found = [(_context(text, start), text[start:end], start, end, True) for _, start, end in spans]
     taken = sorted((start, end) for _, start, end in spans)
     at = 0
-    for word in _WORD_WITH_DIGIT.finditer(text) if _DIGIT.search(text) else ():
-        start, end = word.span()
+    for value in _CANDIDATE.finditer(text):
+        start = value.start()
+        end = start + len(value[0].rstrip(".,;:!?"))
         while at < len(taken) and taken[at][1] <= start:
             at += 1
         overlaps = at < len(taken) and taken[at][0] < end
-        if not overlaps and 6 <= end - start <= 80 and sum("0" <= sign <= "9" for sign in word[0]) >= 4:
-            found.append((_context(text, start), word[0], start, end, False))
+        if not overlaps and start < end:
+            found.append((_context(text, start), text[start:end], start, end, False))
     return [one for one in found if one[0]]
 
 

@@ -25,9 +25,8 @@ RULES = (
     ("block", "com", "/de/"),
 )
 DAMPING = 0.85
-ROUNDS = 12
-#: Rounds between two checkpoints of the scores.
-CUT_EVERY = 4
+#: Rounds between two checkpoints of the scores, and the summed change between them at which they count as settled.
+CUT_EVERY, SETTLED = 4, 1e-3
 #: A host is blocked when its distrust is over this multiple of its trust.
 TOLERANCE = 1.0
 
@@ -65,7 +64,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """Edges (src, dst, links) between different hosts, from page links and parent domains.
 
     ``pages`` has columns host and html. Links without a host stay on their own host and
-    make no edge.
+    make no edge. A parent domain counts only with pages of its own: unrelated sites share suffixes such as ``uk.com``.
     """
     links = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?([^"'\s>]*//[^"'\s>]+)"""), 1)
     target = F.regexp_replace(F.col("link"), r"^//", "http://")
@@ -75,7 +74,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
         .groupBy("src", "dst").agg(F.count("*").alias("links"))
     )
     parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    families = pages.select("host", parent.alias("parent")).distinct().filter("parent != ''")
+    hosts = pages.select("host", parent.alias("parent")).distinct()
+    families = hosts.filter("parent != ''").join(hosts.select(F.col("host").alias("parent")), "parent")
     up = families.select(F.col("host").alias("src"), F.col("parent").alias("dst"), F.lit(1).cast("long").alias("links"))
     down = up.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links")
     return (
@@ -84,10 +84,10 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """Personalised PageRank of trust and of distrust: rows (host, trust, distrust).
 
-    ``seeds`` has host, allowed and blocked (numbers of pages). Hosts that neither seed
+    ``seeds`` has host, allowed and blocked (numbers of pages). Scores move until they settle. Hosts that neither seed
     reaches are missing from the result.
     """
     ways = edges.select(F.lit("trust").alias("kind"), "src", "dst", "links").unionByName(
@@ -101,15 +101,19 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, roun
     ).filter("pages > 0 AND host != ''")
     sums = start.agg(F.sum("pages")).first()[0] or 1
     start = checkpointed(start.select("kind", "host", (F.col("pages") / sums).alias("start")))
-    score = start.withColumnRenamed("start", "score")
-    for number in range(1, rounds + 1):
-        moved = score.withColumnRenamed("host", "src").join(steps, ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")
-        )
-        home = start.select("kind", "host", ((1 - damping) * F.col("start")).alias("score"))
-        score = moved.unionByName(home).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if number % CUT_EVERY == 0:
-            score = checkpointed(score)
+    home = start.select("kind", "host", ((1 - damping) * F.col("start")).alias("score"))
+    score, change = start.withColumnRenamed("start", "score"), 1.0
+    while change > settled:
+        before = score
+        for _ in range(CUT_EVERY):
+            moved = score.withColumnRenamed("host", "src").join(steps, ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")
+            )
+            score = moved.unionByName(home).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        score = checkpointed(score)
+        # Each round keeps at most ``damping`` of the change before it, so this ends.
+        both = score.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"))
+        change = both.agg(F.sum(F.abs("change"))).first()[0] or 0.0
     one = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return score.groupBy("host").agg(one("trust"), one("distrust"))
 

@@ -81,3 +81,21 @@ def test_word_scores_match_brute_force_and_the_tree_prefers_its_language(spark):
         assert math.isclose(row["base_score"], sum(math.log10((uses[token] + 0.5) / size) for token in own), rel_tol=1e-9)
         assert (row["n_tokens"], row["n_known"], row["held_out"]) == (len(own), sum(uses[token] > 0 for token in own), held[doc])
     assert found[62]["score"] / 21 > found[61]["score"] / 11
+
+
+def test_hidden_spellings_are_restored(spark):
+    # Invented insults and filler.
+    texts = pa.array(["you idi07", "an i d 1 o t", "an i  d  i  o  t", "idiot!", "", "rows 1 2 3 4 5 6", "a fine idea"])
+    rows = [(f"stone river number{i} " + ("you idiot" if i % 4 == 0 else "fine"), int(i % 4 == 0)) for i in range(80)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert [score >= 0.7 for score in model.scores(texts)] == [True] * 4 + [False] * 3
+
+
+def test_learned_identifiers_need_no_digits_and_may_come_in_groups(spark):
+    # Invented phone numbers and user names.
+    phones = [(i, f"office tel: +44 20 7946 {1000 + i} for all") for i in range(12)]
+    names = [(20 + i, f"my login: name{i}@mail.example.com here") for i in range(12)]
+    docs = [*phones, *names, (50, "office tel: 020 7946 0958, please"), (51, "my login: jdoe_x now"), (52, "page 12 of 30"), (53, "0" * 5000 + ".1.1.1")]
+    found = {row["doc_id"]: row for row in private_data.find_private_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert (found[50]["spans"], found[51]["spans"], found[52]["spans"]) == ("id:12:25", "id:10:16", "")
+    assert found[53]["n_ip"] == 1

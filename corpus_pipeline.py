@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statusfold.llm import decontamination, exact_copies, mixing, near_copies, toxicity
 from statusfold.session import checkpoint_root
+from statusfold.sinks.files import remove_own_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,10 +45,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each writes its result to the shared checkpoint folder."""
+    """Apply all stages to the ``documents`` table; each writes its result to the shared checkpoint folder.
+
+    A stage's result is removed once the next one is written; the last one stays for the caller.
+    """
     work = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{work}/{number}")
         docs = spark.read.parquet(f"{work}/{number}")
+        if number:
+            remove_own_folder(spark, f"{work}/{number - 1}")
     return docs

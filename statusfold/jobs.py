@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from statusfold import config
 from statusfold.operators import categories, filters, hierarchy
 from statusfold.operators.ordering import with_position
-from statusfold.plans import audits, changes, checklists, national, patches, regional, species_lists
+from statusfold.plans import audits, changes, checklists, citations, inheritance, national, patches, regional, species_lists, trends
 from statusfold.sinks import csv
 from statusfold.sources.tables import PREVIOUS, Inputs
 
@@ -368,3 +368,23 @@ def wetland_species_flags(spark: SparkSession, input_dir: str) -> DataFrame:
 def invasive_species_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Invasive-species column of both checklists: national status and local ones."""
     return species_lists.invasive_species_flags(_open(spark, input_dir))
+
+
+def published_status_sources(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Documents behind the statuses of each published taxon."""
+    return citations.published_status_sources(_open(spark, input_dir))
+
+
+def inherited_protections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Protections of every checklist taxon, its own or those of its nearest higher taxon."""
+    return inheritance.inherited_protections(_open(spark, input_dir))
+
+
+def patch_registry_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Patch lists compared with the registry statuses they replace."""
+    return audits.patch_registry_comparison(_open(spark, input_dir))
+
+
+def red_list_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Red List Index of each red list and group, against the release before."""
+    return trends.red_list_index(_open(spark, input_dir), Inputs(spark, input_dir, PREVIOUS))

@@ -17,10 +17,13 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from statusfold import config
-from statusfold.operators.aggregates import codes, fold_ordered, remarks, union_by_name
+from statusfold.functions.text import blank_as_null, strip_space
+from statusfold.operators.aggregates import codes, distinct_values, fold_ordered, remarks, union_by_name
 from statusfold.operators.filters import accepted, is_in, is_value, outside_override_scope
 from statusfold.operators.joins import lookup_unique
 from statusfold.plans import checklists, regional
+from statusfold.plans.national import bird_list_rows, national_fauna_facts
+from statusfold.plans.patches import resolved_patch
 from statusfold.sources.tables import Inputs
 
 
@@ -195,6 +198,49 @@ def aura_superseded_facts(inputs: Inputs) -> DataFrame:
     return facts.where(replaced).select("REGION", "ord", "CD_REF", "CLASSE", "GROUP2_INPN")
 
 
+def patch_registry_comparison(inputs: Inputs) -> DataFrame:
+    """Each patch list beside the registry statuses it replaces, taxon by taxon.
+
+    Shows at a new release whether a patch is still needed: ``outcome`` is same, different,
+    patch_only or registry_only. Codes are compared as sorted lists of distinct values.
+    """
+    code_columns = {"redlist_patch_aura": ["LRR"]} | dict.fromkeys(("bird_patch_aura", "bird_patch_paca"), ["LRR_N", "LRR_H", "LRR_P"])
+    patched = [
+        resolved_patch(inputs, patch).select(F.lit(patch).alias("patch"), "CD_REF", F.explode(F.array(*columns)).alias("code"))
+        for patch, columns in code_columns.items()
+    ]
+    patched.append(bird_list_rows(inputs.bird_redlists).select(F.lit("bird_redlists").alias("patch"), "CD_REF", F.col("STATUT").alias("code")))
+
+    # One pass over the regional red lists serves the three regional patches.
+    local = regional.scoped_facts(inputs, (config.ANIMALIA,), (config.LRR,)).where(F.col("via_region"))
+    is_bird = is_value("CLASSE", config.BIRD_CLASS)
+    replaced_by = F.array_compact(F.array(
+        F.when(is_value("lrr_source", "aura_override") & ~outside_override_scope(), "redlist_patch_aura"),
+        F.when(is_value("bird_source", "aura_patch") & is_bird, "bird_patch_aura"),
+        F.when(is_value("bird_source", "paca_patch") & is_bird, "bird_patch_paca"),
+    ))
+    national = national_fauna_facts(inputs.statuses).where(is_value("LB_TYPE_STATUT", config.LRN) & is_bird)
+    replaced = [
+        local.select(F.explode(replaced_by).alias("patch"), "CD_REF", F.col("CODE_STATUT").alias("code")),
+        national.select(F.lit("bird_redlists").alias("patch"), "CD_REF", F.col("CODE_STATUT").alias("code")),
+    ]
+
+    rows = union_by_name(patched).withColumn("patched", F.lit(True)).unionByName(union_by_name(replaced).withColumn("patched", F.lit(False)))
+    code = blank_as_null(strip_space(F.col("code")))
+    sides = rows.where(F.col("CD_REF").isNotNull()).groupBy("patch", "CD_REF").agg(
+        distinct_values(F.when(F.col("patched"), code), ", ").alias("patch_codes"),
+        distinct_values(F.when(~F.col("patched"), code), ", ").alias("registry_codes"),
+        F.max("patched").alias("in_patch"), F.min("patched").alias("only_in_patch"),
+    )
+    outcome = (
+        F.when(F.col("only_in_patch"), "patch_only")
+        .when(~F.col("in_patch"), "registry_only")
+        .when(F.col("patch_codes").eqNullSafe(F.col("registry_codes")), "same")
+        .otherwise("different")
+    )
+    return sides.select("patch", "CD_REF", "patch_codes", "registry_codes", outcome.alias("outcome"))
+
+
 FAUNA_STATUS_CODES = ("PR", "LRR", "LRR_N", "LRR_H", "LRR_P", "ZNIEFF")
 FLORA_STATUS_CODES = ("PR", "LRR", "PD", "ZNIEFF")
 

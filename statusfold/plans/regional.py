@@ -205,6 +205,21 @@ def lrr_birds_paca(inputs: Inputs) -> DataFrame:
     return _patch_rows(inputs, "bird_patch_paca", "bird_source", "paca_patch", BIRD_PATCH_VALUES)
 
 
+def scoped_fauna_facts(inputs: Inputs) -> DataFrame:
+    """Animal facts of all regional families, each paired once with every region it reaches."""
+    return scoped_facts(inputs, [config.ANIMALIA], [config.LRR, config.PR, config.ZNIEFF])
+
+
+def fauna_families() -> dict[str, Column]:
+    """The column of the regional fauna table that each scoped animal fact feeds."""
+    return {
+        "PR": pr_condition(),
+        "LRR": lrr_registry_condition() | lrr_aura_registry_condition(),
+        "LRR_N": birds_registry_condition(),
+        "ZNIEFF": znieff_condition(),
+    }
+
+
 def _lines_as_facts(lines: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
     """Patch lines in the shape of scoped facts, each one a struct in column ``name``."""
     return lines.select(*KEYS, F.lit(0).cast("long").alias("ord"), F.struct(*values).alias(name))
@@ -217,22 +232,15 @@ def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
     Patch lines go through the same fold as arrays. A taxon then has a row for each pair of a red-list
     line (its registry facts, and every line of the newer list) and a bird line.
     """
-    facts = scoped_facts(inputs, [config.ANIMALIA], [config.LRR, config.PR, config.ZNIEFF])
     birds = union_by_name([lrr_birds_aura(inputs), lrr_birds_paca(inputs)])
     facts = union_by_name([
-        facts,
+        scoped_fauna_facts(inputs),
         _lines_as_facts(lrr_aura_patch_rows(inputs), "_red_list", ("LRR", "LRR_det")),
         _lines_as_facts(birds, "_birds", BIRD_COLUMNS),
     ])
-    families = {
-        "PR": pr_condition(),
-        "LRR": lrr_registry_condition() | lrr_aura_registry_condition(),
-        "LRR_N": birds_registry_condition(),
-        "ZNIEFF": znieff_condition(),
-    }
     parts = pr_parts(" , ") + lrr_parts() + bird_registry_parts() + znieff_parts()
     lists = {name: F.col(name) for name in ("_red_list", "_birds")}
-    folded = _with_blank_seasons(fold_ordered(facts, KEYS, "ord", families, parts, lists=lists))
+    folded = _with_blank_seasons(fold_ordered(facts, KEYS, "ord", fauna_families(), parts, lists=lists))
 
     registry = F.struct("LRR", "LRR_det")
     red_list = F.when(F.col("LRR").isNotNull(), F.concat(F.array(registry), "_red_list")).otherwise(F.col("_red_list"))
@@ -287,7 +295,7 @@ def pd_flora_by_region(inputs: Inputs) -> DataFrame:
     )
 
 
-def _flora_reach(inputs: Inputs) -> DataFrame:
+def flora_reach(inputs: Inputs) -> DataFrame:
     """Labels under which plant facts reach a region: departments for departmental protections, the bridge for others."""
     by_scope = bridge(inputs).select("label", "REGION", "via_region", F.lit(False).alias("departmental"))
     lines = territory_lines(inputs).where(F.col("anc_reg").isNotNull())
@@ -295,28 +303,39 @@ def _flora_reach(inputs: Inputs) -> DataFrame:
     return by_scope.unionByName(by_department)
 
 
-def flora_regional_statuses(inputs: Inputs) -> DataFrame:
-    """Regional flora table: protection, red list, departmental protections and determinance.
+def scoped_flora_facts(inputs: Inputs, reach: DataFrame) -> DataFrame:
+    """Plant facts of all regional families, paired with every region that ``reach`` gives their label.
 
-    One pass over the status lines: facts are folded per region, taxon and, for departmental protections,
-    department; the few rows of each taxon are then joined, departments in name order.
+    ``dep`` is the department of departmental protections, else NULL.
     """
     types = [config.LRR, config.PR, config.ZNIEFF, config.PD]
     facts = local_statuses(inputs.statuses.where(is_value("REGNE", config.PLANTAE)), types)
-    reach = inputs.dimension("flora_reach", _flora_reach)
     same_kind = reach["departmental"] == (facts["LB_TYPE_STATUT"] == config.PD)
     scoped = facts.join(reach, (facts["LB_ADM_TR"] == reach["label"]) & same_kind)
-    scoped = scoped.withColumn("dep", F.when(F.col("departmental"), F.col("label")))
-    families = {
+    return scoped.withColumn("dep", F.when(F.col("departmental"), F.col("label")))
+
+
+def flora_families() -> dict[str, Column]:
+    """The column of the regional flora table that each scoped plant fact feeds."""
+    return {
         "PR": pr_condition(),
         "LRR": _type(config.LRR) & _via_region(),
         "ZNIEFF": znieff_condition(),
         "PD": _type(config.PD),
     }
+
+
+def flora_regional_statuses(inputs: Inputs) -> DataFrame:
+    """Regional flora table: protection, red list, departmental protections and determinance.
+
+    One pass over the status lines: facts are folded per region, taxon and, for departmental protections,
+    department; the few rows of each taxon are then joined, departments in name order.
+    """
+    scoped = scoped_flora_facts(inputs, inputs.dimension("flora_reach", flora_reach))
     parts = pr_parts(", ") + lrr_parts() + znieff_parts() + [
         codes("PD", "PD", F.col("CODE_STATUT"), " , "), remarks("PD_det", "PD", F.col("RQ_STATUT")),
     ]
-    folded = fold_ordered(scoped, [*KEYS, "dep"], "ord", families, parts)
+    folded = fold_ordered(scoped, [*KEYS, "dep"], "ord", flora_families(), parts)
     departments = F.array_sort(F.collect_list(F.when(F.col("dep").isNotNull(), F.struct("dep", "PD", "PD_det"))))
     # All other families lie in the one row without a department.
     others = [c for c in config.FLORA_REGION_COLUMNS if c not in (*KEYS, "PD", "PD_det")]

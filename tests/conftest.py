@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "taxa", "statuses", "territories", "bird_redlists",
     "redlist_patch_aura", "bird_patch_aura", "bird_patch_paca",
+    "previous_taxa", "previous_statuses",
 )
 
 

@@ -49,8 +49,9 @@ def inherited_protections(inputs: Inputs) -> DataFrame:
 
     ``source_ref`` is the taxon the value belongs to and ``steps`` how many levels above it lies (0: its own).
     """
-    own = own_protections(inputs)
-    reached = checkpointed(own.select("dataset", "field", "CD_REF", "value", F.col("CD_REF").alias("source_ref"), F.lit(0).alias("steps")))
+    own = checkpointed(own_protections(inputs))
+    # Only ids travel down; the texts, which can be long, are joined once at the end.
+    reached = own.select("dataset", "field", "CD_REF", F.col("CD_REF").alias("source_ref"), F.lit(0).alias("steps"))
     held = reached.groupBy(F.col("CD_REF").alias("child")).agg(F.collect_set(F.struct("dataset", "field")).alias("held"))
     links = checkpointed(parent_links(inputs.taxa).join(held, "child", "left"))
 
@@ -60,8 +61,9 @@ def inherited_protections(inputs: Inputs) -> DataFrame:
         below = reached.join(links, F.col("CD_REF") == F.col("parent"))
         has_own = F.coalesce(F.array_contains("held", F.struct("dataset", "field")), F.lit(False))
         reached = checkpointed(below.where(~has_own).select(
-            "dataset", "field", F.col("child").alias("CD_REF"), "value", "source_ref", (F.col("steps") + 1).alias("steps"),
+            "dataset", "field", F.col("child").alias("CD_REF"), "source_ref", (F.col("steps") + 1).alias("steps"),
         ))
     found = union_by_name(levels or [reached])
     listed = found.join(listed_taxa(inputs.taxa), ["dataset", "CD_REF"], "left_semi")
-    return listed.select("dataset", "CD_REF", "field", "value", "source_ref", "steps")
+    values = own.withColumnRenamed("CD_REF", "source_ref")
+    return listed.join(values, ["dataset", "field", "source_ref"]).select("dataset", "CD_REF", "field", "value", "source_ref", "steps")

@@ -1,10 +1,11 @@
-"""Folding in many small ranges of source lines gives the same results as folding in one."""
+"""Large groups: folding in many small ranges changes nothing, and many pairs fit in memory."""
 
 from __future__ import annotations
 
 import pytest
 
 from statusfold import config, jobs
+from tests.builders import TERRITORIES, release_folder, status, taxon
 from tests.conftest import rows_of
 
 JOBS = [
@@ -23,3 +24,18 @@ def test_range_width_changes_nothing(spark, data_root, name):
     finally:
         spark.conf.unset(config.BUCKET_ROWS_KEY)
     assert split == plain
+
+
+def test_pairs_of_unresolved_patch_lines_are_not_held_at_once(spark, tmp_path):
+    # Made-up lines whose names the registry lacks: 90,000 pairs, each with a remark of 40,000 characters.
+    lines = range(1, 301)
+    folder = release_folder(
+        spark, str(tmp_path), territories=TERRITORIES, taxa=[taxon(1)],
+        statuses=[status(1, None, config.PR, "Auvergne", "P", "x" * 40_000)],
+        redlist_patch_aura=[{"ord": i, "CD_NOM": 1000 + i, "LRR": "VU"} for i in lines],
+        bird_patch_aura=[{"ord": i, "CD_NOM": 2000 + i, "LRR_N": "LC"} for i in lines],
+    )
+    rows = jobs.fauna_regional_statuses(spark, folder)
+    rows.write.format("noop").mode("overwrite").save()
+    counts = {row["REGION"]: row["count"] for row in rows.groupBy("REGION").count().collect()}
+    assert counts == {"Auvergne": 90_000, "Rhône-Alpes": 90_000}

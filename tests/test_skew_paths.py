@@ -1,10 +1,11 @@
-"""Large groups: folding in many small ranges changes nothing, and many pairs fit in memory."""
+"""Large groups: folding in many small ranges changes nothing, many pairs and long lists of names fit in memory."""
 
 from __future__ import annotations
 
 import pytest
 
 from statusfold import config, jobs
+from statusfold.plans.name_matching import match_typed_names
 from tests.builders import TERRITORIES, release_folder, status, taxon
 from tests.conftest import rows_of
 
@@ -39,3 +40,11 @@ def test_pairs_of_unresolved_patch_lines_are_not_held_at_once(spark, tmp_path):
     rows.write.format("noop").mode("overwrite").save()
     counts = {row["REGION"]: row["count"] for row in rows.groupBy("REGION").count().collect()}
     assert counts == {"Auvergne": 90_000, "Rhône-Alpes": 90_000}
+
+
+def test_typed_names_are_matched_without_broadcasting_the_registry(spark):
+    taxa = spark.createDataFrame([(1, "Rana arvalis"), (2, "Rana dalmatina")], "CD_REF long, LB_NOM string")
+    lines = spark.createDataFrame([(1, "rana arvalis"), (2, "Rana dalmatna"), (3, None)], "id long, typed string")
+    found = match_typed_names(lines, taxa)
+    assert {row["id"]: row["CD_REF"] for row in found.collect()} == {1: 1, 2: 2, 3: None}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

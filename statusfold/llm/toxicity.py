@@ -4,7 +4,7 @@ Obfuscated stretches (``1d10t``, ``i d i o t``, ``idiooot``) are restored first:
 letters each sign may stand for, and Viterbi search picks the most likely spelling under a character model.
 Plain and restored words are then scored by learned word beginnings.
 
-The learner is fitted on a bounded sample of labelled documents. It takes word beginnings that
+The learner is fitted on all labelled documents outside the held-out third. It takes word beginnings that
 mark many toxic documents, then those that explain most of the remaining ones. Near copies count as one document
 (they share the smallest hash of five neighbouring words), so a copied toxic document does not teach its harmless words.
 """
@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statusfold.llm.text_arrays import IS_SPACE, Texts, hash_between, lower_accents, shingles_of, slices, words_of
+from statusfold.session import checkpointed
 
-#: Labelled documents the model is fitted on at most: those with the smallest hashed ids.
-SAMPLE = 20_000
 #: Lengths in bytes of the word beginnings that serve as evidence.
 LENGTHS = (4, 5, 6, 8)
 #: Toxic documents that a beginning must explain, and the share of toxic ones among all that hold it.
@@ -168,91 +167,112 @@ class ToxicityModel:
         return result
 
 
-def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _letters_of(column: pa.Array) -> np.ndarray:
     total = np.zeros(27**3, np.int64)
-    for batch in batches:
-        for texts in slices(batch.column("text")):
-            code = np.where(_ASCII_LETTER[texts.data], texts.data.astype(np.int64) - 97, 26)
-            code = np.concatenate(([26, 26], code, [26]))
-            before = np.where(code[1:-1] == 26, 26, code[:-2])
-            total += np.bincount((before * 27 + code[1:-1]) * 27 + code[2:], minlength=27**3)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(27**3)), pa.array(total)], names=["code", "uses"])
+    for texts in slices(column):
+        code = np.where(_ASCII_LETTER[texts.data], texts.data.astype(np.int64) - 97, 26)
+        code = np.concatenate(([26, 26], code, [26]))
+        before = np.where(code[1:-1] == 26, 26, code[:-2])
+        total += np.bincount((before * 27 + code[1:-1]) * 27 + code[2:], minlength=27**3)
+    return total
+
+
+#: What a counted row is about: a beginning of words, three letters in a row, all documents, or a beginning in a family of toxic ones.
+BEGINNING, LETTERS, DOCUMENTS, HELD = 0, 1, 2, 3
+COUNTED = "kind int, family long, item long, toxic long, uses long"
+
+
+def _counted(kind: int, items: np.ndarray, toxic: np.ndarray, uses: np.ndarray, families: np.ndarray | None = None) -> pa.RecordBatch:
+    kinds = pa.array(np.full(len(items), kind, np.int32))
+    families = np.zeros(len(items), np.int64) if families is None else families
+    return pa.RecordBatch.from_arrays(
+        [kinds, *map(pa.array, (families, items, toxic, uses))], names=["kind", "family", "item", "toxic", "uses"]
+    )
+
 
+def _held(column: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The beginnings in toxic texts with the family of each text; item 0 stands for the text itself."""
+    for texts, rows, hashes in evidence(column):
+        shingles = shingles_of(words_of(texts), 5)
+        parts = np.split(shingles.hashes, shingles.bounds[1:-1])
+        families = np.array([one.min() if len(one) else 0 for one in parts], np.uint64).view(np.int64)
+        owner = np.concatenate((np.arange(len(texts)), rows))
+        items = np.concatenate((np.zeros(len(texts), np.int64), hashes.view(np.int64)))
+        ones = np.ones(len(items), np.int64)
+        yield _counted(HELD, items, ones, ones, families[owner])
 
-def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    letters, documents = np.zeros(27**3, np.int64), 0
     for batch in batches:
+        documents += len(batch)
+        letters += _letters_of(batch.column("text"))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
         for texts, rows, hashes in evidence(batch.column("text")):
             pairs = np.unique(np.stack((hashes, rows.astype(np.uint64))), axis=1)
             unique, place = np.unique(pairs[0], return_inverse=True)
             bad = np.bincount(place, toxic[texts.first + pairs[1].astype(np.int64)], len(unique)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(unique.view(np.int64)), pa.array(bad), pa.array(np.bincount(place, minlength=len(unique)))],
-                names=["beginning", "toxic", "uses"],
-            )
+            yield _counted(BEGINNING, unique.view(np.int64), bad, np.bincount(place, minlength=len(unique)))
+        yield from _held(batch.filter(batch.column("toxic").cast(pa.bool_())).column("text"))
+    yield _counted(LETTERS, np.arange(27**3), np.zeros(27**3, np.int64), letters)
+    yield _counted(DOCUMENTS, np.zeros(1, np.int64), np.zeros(1, np.int64), np.array([documents]))
 
 
-def _list_beginnings(kept: np.ndarray) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts, rows, hashes in evidence(batch.column("text")):
-                own = [np.unique(hashes[rows == row]) for row in range(len(texts))]
-                shingles = shingles_of(words_of(texts), 5)
-                parts = np.split(shingles.hashes, shingles.bounds[1:-1])
-                families = np.array([one.min() if len(one) else 0 for one in parts], np.uint64)
-                lists = [one[np.isin(one, kept)].view(np.int64) for one in own]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(families.view(np.int64)), pa.array(lists, pa.list_(pa.int64()))], names=["family", "held"]
-                )
-
-    return run
+def _chance(explained: int, clean: int) -> float:
+    return (explained + 0.5) / (explained + clean + 1)
 
 
-def _choose(families: list[set[int]], clean: dict[int, int]) -> tuple[dict[int, float], int]:
-    """Beginnings with their chances, and how many families none of them explains.
+def _choose(families: list[tuple[frozenset[int], int]], clean: dict[int, int]) -> tuple[dict[int, float], int]:
+    """Beginnings that, one by one, explain most of what is left, and how many families none explains.
 
-    First come those that hold in so many families that chance is ruled out, then, one by
-    one, those that explain most of what is left.
+    ``families`` holds each set of beginnings once, with the number of families that hold it.
     """
-    uses = Counter(itertools.chain.from_iterable(families))
-    chance = lambda one, count: (count + 0.5) / (count + clean[one] + 1)
-    chosen = {one: chance(one, n) for one, n in uses.items() if n >= SURE_SUPPORT and chance(one, n) >= SURE_PRECISION}
-    left = [held for held in families if not held & chosen.keys()]
+    chosen, left = {}, families
     while left:
-        explained = Counter(itertools.chain.from_iterable(left))
+        explained: Counter[int] = Counter()
+        for held, number in left:
+            for one in held:
+                explained[one] += number
         best = max(explained, key=lambda one: (explained[one] - 5 * clean[one], one), default=None)
         if best is None or explained[best] < MIN_SUPPORT:
             break
-        chosen[best] = chance(best, explained[best])
-        left = [held for held in left if best not in held]
-    return chosen, len(left)
+        chosen[best] = _chance(explained[best], clean[best])
+        left = [(held, number) for held, number in left if best not in held]
+    return chosen, sum(number for _, number in left)
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit on rows (text, toxic 0/1), a bounded sample that the caller has drawn.
+    """Fit on all rows (text, toxic 0/1); rows without a label don't count.
 
-    Without toxic rows the model gives every text the same low score.
+    First come beginnings that hold in so many families of toxic texts that chance is ruled out. Only the families that
+    these leave unexplained reach the driver, equal ones as one. Without toxic rows the model gives every text the same low score.
     """
     rows = labelled.filter("toxic IS NOT NULL").select("text", "toxic")
-    letters = rows.mapInArrow(_count_letters, "code long, uses long").groupBy("code").agg(F.sum("uses").alias("uses"))
-    counted = np.zeros(27**3)
-    for row in letters.collect():
-        counted[row["code"]] = row["uses"]
-    uses = rows.mapInArrow(_count_beginnings, "beginning long, toxic long, uses long").groupBy("beginning").agg(
-        F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses")
-    ).filter((F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= MIN_PRECISION * F.col("uses"))).toPandas()
-    beginnings = uses["beginning"].to_numpy(np.int64)
+    counted = rows.mapInArrow(_count, COUNTED).groupBy("kind", "family", "item").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
+    marks_toxic = (F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= MIN_PRECISION * F.col("uses"))
+    kept = checkpointed(counted.filter((F.col("kind") != BEGINNING) | marks_toxic))
+    counted = kept.filter(F.col("kind") != HELD).select("kind", "item", "toxic", "uses").toPandas()
+    uses, letters = counted[counted["kind"] == BEGINNING], counted[counted["kind"] == LETTERS]
+    documents = int(counted.loc[counted["kind"] == DOCUMENTS, "uses"].sum())
+    spelled = np.zeros(27**3)
+    spelled[letters["item"].to_numpy(np.int64)] = letters["uses"]
+    beginnings = uses["item"].to_numpy(np.int64)
     clean = dict(zip(beginnings.tolist(), (uses["uses"] - uses["toxic"]).tolist(), strict=True))
-    held = rows.filter("toxic = 1").mapInArrow(_list_beginnings(beginnings.view(np.uint64)), "family long, held array<long>")
-    families: dict[int, set[int]] = {}
-    for row in held.collect():
-        families.setdefault(row["family"], set()).update(row["held"])
-    chosen, unexplained = _choose(list(families.values()), clean)
+
+    telling = kept.filter(F.col("kind") == BEGINNING).select("item", F.col("item").alias("one"))
+    held = kept.filter(F.col("kind") == HELD).select("family", "item").join(telling, "item", "left").select("family", "one")
+    support = {row["one"]: row["count"] for row in held.filter("one IS NOT NULL").groupBy("one").count().collect()}
+    chosen = {one: _chance(n, clean[one]) for one, n in support.items() if n >= SURE_SUPPORT and _chance(n, clean[one]) >= SURE_PRECISION}
+    sure = held.sparkSession.createDataFrame([(one,) for one in chosen], "one long")
+    left = held.join(held.join(sure, "one").select("family").distinct(), "family", "left_anti")
+    sets = left.groupBy("family").agg(F.array_sort(F.collect_set("one")).alias("held")).groupBy("held").count()
+    more, unexplained = _choose([(frozenset(row["held"]), row["count"]) for row in sets.collect()], clean)
+    chosen |= more
     order = np.argsort(np.array(list(chosen), np.int64).view(np.uint64))
-    base = (unexplained + 0.5) / (rows.count() + 10)
+    base = (unexplained + 0.5) / (documents + 10)
     return ToxicityModel(
         np.array(list(chosen), np.int64).view(np.uint64)[order], np.array(list(chosen.values()), float)[order],
-        min(base, THRESHOLD / 2), counted,
+        min(base, THRESHOLD / 2), spelled,
     )
 
 
@@ -261,11 +281,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Texts and labels of at most ``sample`` documents outside the held-out third."""
-    usable = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-    drawn = usable.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts and labels of all labelled documents outside the held-out third."""
+    usable = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    # Labels grow with the corpus, so they are not broadcast.
+    texts = docs.filter(~held_out(F.col("doc_id"))).select("doc_id", "text")
+    return texts.join(usable.hint("merge"), "doc_id").select("text", "toxic")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -282,7 +303,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold`` under a model fitted on ``labels``."""
-    model = fit_toxicity(labelled_sample(docs, labels))
+    model = fit_toxicity(labelled_texts(docs, labels))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,7 +315,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document of the ``documents`` table, learned from the ``labels`` table."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    model = fit_toxicity(labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    model = fit_toxicity(labelled_texts(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     return score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),

@@ -99,3 +99,13 @@ def test_learned_identifiers_need_no_digits_and_may_come_in_groups(spark):
     found = {row["doc_id"]: row for row in private_data.find_private_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert (found[50]["spans"], found[51]["spans"], found[52]["spans"]) == ("id:12:25", "id:10:16", "")
     assert found[53]["n_ip"] == 1
+
+
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # An invented insult in one of 1,200 texts; the rest is filler.
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat('filler text ', id, if(id % 1200 = 0, ' you blockhead ', ' fine '), hash(id)) AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 1200 = 0 AS int) AS toxic")
+    usable = [i for i in range(24_000) if zlib.crc32(str(i).encode()) % 3 != 1]
+    learned = toxicity.labelled_texts(docs, labels)
+    assert learned.count() == len(usable)
+    assert toxicity.fit_toxicity(learned).scores(pa.array(["a blockhead", "fine"])).round().tolist() == [1, 0]

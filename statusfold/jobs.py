@@ -322,7 +322,7 @@ def category_levels_regional(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = _open(spark, input_dir)
     frames = []
     for dataset, table, columns in (
-        ("fauna", regional.fauna_regional_statuses(inputs), config.FAUNA_REGION_COLUMNS),
+        ("fauna", regional.fauna_regional_values(inputs), config.FAUNA_REGION_COLUMNS),
         ("flora", regional.flora_regional_statuses(inputs), config.FLORA_REGION_COLUMNS),
     ):
         coded = [c for c in columns if c != "CD_REF"]

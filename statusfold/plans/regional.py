@@ -247,6 +247,18 @@ def fauna_regional_statuses(inputs: Inputs) -> DataFrame:
     return blank_to_null(_with_bird_lines(_with_blank_seasons(rows), bird_lines).select(*config.FAUNA_REGION_COLUMNS))
 
 
+def fauna_regional_values(inputs: Inputs) -> DataFrame:
+    """Rows with the keys of the regional fauna table and, for each key, the same values in each column.
+
+    The table pairs the red-list and bird lines of a taxon. What only asks which values a column holds needs no
+    pairs: here the registry facts of a taxon and each of its patch lines are rows of their own, so rows grow as the lines do.
+    """
+    parts = pr_parts(" , ") + lrr_parts() + bird_registry_parts() + znieff_parts()
+    registry = fold_ordered(scoped_fauna_facts(inputs), KEYS, "ord", fauna_families(), parts)
+    rows = union_by_name([_with_blank_seasons(registry), lrr_aura_patch_rows(inputs), lrr_birds_aura(inputs), lrr_birds_paca(inputs)])
+    return blank_to_null(rows.select(*config.FAUNA_REGION_COLUMNS))
+
+
 def _with_bird_lines(rows: DataFrame, bird_lines: DataFrame) -> DataFrame:
     """Pair each of ``rows`` with every bird line of its key; without one it keeps its registry birds.
 

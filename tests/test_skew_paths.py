@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from statusfold import config, jobs
+from statusfold.plans import regional
 from statusfold.plans.name_matching import match_typed_names
+from statusfold.sources.tables import Inputs
 from tests.builders import TERRITORIES, release_folder, status, taxon
 from tests.conftest import rows_of
 
@@ -42,6 +44,25 @@ def test_pairs_of_unresolved_patch_lines_are_not_held_at_once(spark, tmp_path):
     assert counts == {"Auvergne": 90_000, "Rhône-Alpes": 90_000}
 
 
+def test_values_of_the_regional_table_need_no_pairs(spark, tmp_path):
+    # Made-up lines: 40 of each list have names that the registry lacks, one of each names taxon 1.
+    lines = range(1, 41)
+    folder = release_folder(
+        spark, str(tmp_path), territories=TERRITORIES, taxa=[taxon(1, classe="Aves"), taxon(2)],
+        statuses=[status(1, None, config.PR, "Auvergne", "P", "x"), status(2, 2, config.LRR, "Bretagne", "EN", "")],
+        redlist_patch_aura=[{"ord": i, "CD_NOM": 1000 + i if i > 1 else 1, "LRR": f"VU{i}"} for i in lines],
+        bird_patch_aura=[{"ord": i, "CD_NOM": 2000 + i if i > 1 else 1, "LRR_N": f"LC{i}", "LRR_H": ""} for i in lines],
+    )
+
+    def found(rows):
+        return {(r["REGION"], r["CD_REF"], c, r[c]) for r in rows for c in config.FAUNA_REGION_COLUMNS if r[c] is not None}
+
+    values = regional.fauna_regional_values(Inputs(spark, folder)).collect()
+    assert found(values) == found(jobs.fauna_regional_statuses(spark, folder).collect())
+    # Two regions with 40 lines of each list, and the two registry facts.
+    assert len(values) == 2 * 80 + 2
+
+
 def test_typed_names_are_matched_without_broadcasting_the_registry(spark):
     taxa = spark.createDataFrame([(1, "Rana arvalis"), (2, "Rana dalmatina")], "CD_REF long, LB_NOM string")
     lines = spark.createDataFrame([(1, "rana arvalis"), (2, "Rana dalmatna"), (3, None)], "id long, typed string")

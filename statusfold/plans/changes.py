@@ -9,10 +9,10 @@ from statusfold.operators.aggregates import distinct_values, union_by_name
 from statusfold.plans import checklists, regional
 from statusfold.sources.tables import Inputs
 
-#: Published tables: (dataset, layer, the plan that builds it).
+#: Published tables: (dataset, layer, the plan that gives each key's values).
 PUBLISHED = (
     ("fauna", "Liste", checklists.fauna_checklist),
-    ("fauna", "Region", regional.fauna_regional_statuses),
+    ("fauna", "Region", regional.fauna_regional_values),
     ("flora", "Liste", checklists.flora_checklist),
     ("flora", "Region", regional.flora_regional_statuses),
 )

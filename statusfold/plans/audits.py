@@ -39,25 +39,31 @@ def validate_registry(taxa: DataFrame) -> DataFrame:
     return pointed.select("CD_NOM", "CD_REF", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def status_problems(statuses: DataFrame, taxa: DataFrame) -> DataFrame:
+def reference_problems(statuses: DataFrame, taxa: DataFrame) -> DataFrame:
+    """(``_reference``, ``_problem``) for each accepted id that status lines cite but that is no accepted taxon."""
+    cited = statuses.select(F.col("CD_REF").alias("_reference")).where(F.col("_reference").isNotNull()).distinct()
+    names = taxa.select(F.col("CD_NOM").alias("_name"), F.col("CD_REF").alias("_name_ref"))
+    problem = F.when(F.col("_name").isNull(), "unknown_taxon").when(
+        ~F.coalesce(F.col("_name_ref") == F.col("_name"), F.lit(False)), "not_accepted"
+    )
+    looked_up = cited.join(names, F.col("_reference") == F.col("_name"), "left")
+    return looked_up.select("_reference", problem.alias("_problem")).where(F.col("_problem").isNotNull())
+
+
+def status_problems(statuses: DataFrame, references: DataFrame) -> DataFrame:
     """Every status line with its first problem, or NULL when it attaches to an accepted taxon.
 
-    The registry side holds one row per name, so the join never multiplies
-    status lines; lines of hot taxa look their name up in a broadcast copy.
+    ``references`` comes from :func:`reference_problems`. It holds failing ids only, so the long
+    status lines meet a far smaller table than the registry.
     """
-    names = taxa.select(F.col("CD_NOM").alias("_name"), F.col("CD_REF").alias("_name_ref"))
-    joined = lookup_unique(statuses, "CD_REF", names, "_name")
-    problem = (
-        F.when(F.col("CD_REF").isNull(), "no_taxon")
-        .when(F.col("_name").isNull(), "unknown_taxon")
-        .when(~F.coalesce(F.col("_name_ref") == F.col("_name"), F.lit(False)), "not_accepted")
-    )
-    return joined.withColumn("problem", problem).drop("_name", "_name_ref")
+    joined = lookup_unique(statuses, "CD_REF", references, "_reference")
+    problem = F.when(F.col("CD_REF").isNull(), "no_taxon").otherwise(F.col("_problem"))
+    return joined.withColumn("problem", problem).drop("_reference", "_problem")
 
 
 def validate_statuses(inputs: Inputs) -> DataFrame:
     """Status lines that cannot be attached to an accepted registry taxon, with the reason."""
-    checked = status_problems(inputs.statuses, inputs.taxa)
+    checked = status_problems(inputs.statuses, reference_problems(inputs.statuses, inputs.taxa))
     return checked.where(F.col("problem").isNotNull()).select("ord", "CD_NOM", "CD_REF", "problem")
 
 

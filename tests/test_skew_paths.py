@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from statusfold import config, jobs
-from statusfold.plans import regional
+from statusfold.plans import audits, regional
 from statusfold.plans.name_matching import match_typed_names
 from statusfold.sources.tables import Inputs
 from tests.builders import TERRITORIES, release_folder, status, taxon
@@ -63,6 +63,16 @@ def test_values_of_the_regional_table_need_no_pairs(spark, tmp_path):
     assert len(values) == 2 * 80 + 2
 
 
+def test_status_lines_meet_failing_ids_only(spark):
+    # Taxon 3 is a synonym of 2; no name has the id 9.
+    taxa = spark.createDataFrame([(1, 1), (2, 2), (3, 2), (4, None)], "CD_NOM long, CD_REF long")
+    lines = spark.createDataFrame([(1, 1), (2, 3), (3, 9), (4, None), (5, 9), (6, 4), (7, 2)], "ord long, CD_REF long")
+    references = audits.reference_problems(lines, taxa)
+    assert rows_of(references) == rows_of(spark.createDataFrame([(3, "not_accepted"), (4, "not_accepted"), (9, "unknown_taxon")], references.schema))
+    checked = {row["ord"]: row["problem"] for row in audits.status_problems(lines, references).collect()}
+    assert checked == {1: None, 2: "not_accepted", 3: "unknown_taxon", 4: "no_taxon", 5: "unknown_taxon", 6: "not_accepted", 7: None}
+
+
 def test_typed_names_are_matched_without_broadcasting_the_registry(spark):
     taxa = spark.createDataFrame([(1, "Rana arvalis"), (2, "Rana dalmatina")], "CD_REF long, LB_NOM string")
     lines = spark.createDataFrame([(1, "rana arvalis"), (2, "Rana dalmatna"), (3, None)], "id long, typed string")

@@ -1,12 +1,12 @@
-"""Scoring texts with a probabilistic suffix tree over the spelling of their words, and with word frequencies.
+"""Scoring texts with a probabilistic suffix tree over their signs, and with word frequencies.
 
-A text is a row of words and its end. Each word is spelled sign by sign after a context, the signs since its beginning
-or any shorter suffix of them. A longer context is kept only where it was seen often enough and what follows it
-differs from what follows its longest kept suffix; its counts are smoothed with that suffix's. A word's probability is the
+A text is a row of words and its end. It is spelled sign by sign after a context: the signs before, which may lie in
+words before, or any shorter suffix of them. A longer context is kept only where it was seen often enough and what follows it
+differs from what follows its longest kept suffix; its counts are smoothed with that suffix's. A text's probability is the
 product of each sign's chance after the longest context kept.
 
-Contexts that reach back to a word's beginning grow with the corpus. They are counted and used where the words
-with the same beginning lie together, so no task needs all of them. Contexts of up to three signs are few and go to every task.
+Contexts of up to ``DEPTH`` signs are counted and chosen in Spark, and those kept go to every task. Longer ones reach back to
+their word's beginning and grow with the corpus. They are counted and used where the words with the same beginning lie together, so no task needs all of them.
 Documents are scored in blocks of bounded size; a block asks for the scores of its own words only.
 """
 
@@ -20,97 +20,144 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statusfold.llm.text_arrays import IS_SPACE, Texts, binary_parts, expand, hash_between, slices, texts_of, whole_keys, words_of
+from statusfold.llm.text_arrays import IS_SPACE, SLICE_BYTES, Texts, binary_parts, expand, hash_between, slices, texts_of, whole_keys, words_of
 from statusfold.session import checkpointed
 
-DEPTH = 3
+#: Signs in the longest context that every task knows.
+DEPTH = 4
 #: Uses a context needs, and the divergence in bits from its longest kept suffix.
 LEAST_USES, LEAST_DIVERGENCE = 2, 0.01
+#: A short context must save more bits than its counts cost: for each sign seen after it, this share of the bits of its uses.
+COST = 0.5
 #: Counts that a context borrows from its shorter suffix: few where it has seen a lot.
 BORROWED, BORROWED_LONG = 5.0, 1.0
 BLOCK_BYTES = 16_000_000
+#: The sign between words, which no word holds. A second one ends a text.
+BORDER = 0x20
 
-#: Signs fall into 64 classes; class 0 is a word's border. Bytes of one class are equally likely.
-CLASSES = 64
-_bytes = np.arange(256)
-CLASS_OF = np.select(
-    [
-        (_bytes >= 97) & (_bytes <= 122), (_bytes >= 48) & (_bytes <= 57),
-        _bytes == 46, _bytes == 44, _bytes < 128, _bytes == 0xC3, _bytes >= 0xC0, (_bytes >= 0xA0) & (_bytes <= 0xBB),
-    ],
-    [_bytes - 97 + 3, 29, 30, 31, 32, 33, 34, _bytes - 0xA0 + 35],
-    default=63,
-).astype(np.int64)
-_LOG_SIZE = np.log10(np.maximum(1, np.bincount(CLASS_OF, minlength=CLASSES)))[CLASS_OF]
-
-
-def _codes(words: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each sign with the three before it in its word as one number, and the same for the border after each word."""
-    signs = CLASS_OF[words.data]
-    place = np.arange(len(signs)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
-    code = signs.copy()
-    for back in range(1, DEPTH + 1):
-        code[back:] += np.where(place[back:] >= back, signs[:-back], 0) * CLASSES**back
-    ends = np.zeros(len(words), np.int64)
-    for back in range(1, DEPTH + 1):
-        at = words.offsets[1:] - back
-        inside = at >= words.offsets[:-1]
-        ends[inside] += signs[at[inside]] * CLASSES**back
-    return code, ends
+
+def _codes(signs: np.ndarray) -> np.ndarray:
+    """Each sign with the ``DEPTH`` signs before it as one number, whatever words they lie in; borders precede the first."""
+    padded = np.concatenate((np.full(DEPTH, BORDER), signs))
+    return sum(padded[DEPTH - back : len(padded) - back] << 8 * back for back in range(DEPTH + 1))
+
+
+@dataclass
+class Row:
+    """Documents as one row of signs: a border after each word, and ``DEPTH`` more after each document, the first of which ends it."""
+
+    codes: np.ndarray
+    words: np.ndarray  # where each word begins
+    sizes: np.ndarray
+    documents: np.ndarray  # where each document begins, and the end
+
+
+def _row_of(texts: Texts) -> Row:
+    inside = ~IS_SPACE[texts.data]
+    starts, ends, bounds = texts.spans(inside)
+    edges = np.concatenate(([0], np.cumsum(ends - starts)))
+    borders = np.concatenate((edges[1:], np.repeat(edges[bounds[1:]], DEPTH)))
+    number = np.arange(len(bounds))
+    words = edges[:-1] + np.arange(len(starts)) + DEPTH * np.repeat(number[:-1], np.diff(bounds))
+    return Row(_codes(np.insert(texts.data[inside], borders, BORDER)), words, ends - starts, edges[bounds] + bounds + DEPTH * number)
 
 
 def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = texts_of(batch.column("text"))
-        uses = batch.column("uses").to_numpy()
-        code, ends = _codes(words)
-        used, at = np.unique(np.concatenate((code, ends)), return_inverse=True)
-        total = np.bincount(at, np.concatenate((np.repeat(uses, np.diff(words.offsets)), uses)), len(used))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.astype(np.int64))], names=["code", "uses"])
+        for texts in slices(batch.column("text"), SLICE_BYTES // 2):
+            row = _row_of(texts)
+            counted = np.ones(len(row.codes), bool)
+            counted[(row.documents[1:, None] - np.arange(1, DEPTH)).ravel()] = False
+            yield pa.RecordBatch.from_arrays([pa.array(one) for one in np.unique(row.codes[counted], return_counts=True)], names=["code", "uses"])
 
 
 @dataclass
-class SuffixTree:
-    """``state`` maps each three-sign context to its longest kept suffix; ``log`` has a row for each state."""
+class Level:
+    """Kept contexts of one length. ``log`` belongs to ``strings``, a context and a sign seen after it; ``rest`` to any other sign."""
 
-    state: np.ndarray
+    strings: np.ndarray
     log: np.ndarray
+    contexts: np.ndarray
+    rest: np.ndarray
+
 
-    def chances(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """log10 chance of each sign and of each word's end after the longest short context kept."""
-        code, ends = _codes(words)
-        signs = self.log[self.state[code // CLASSES], code % CLASSES] - _LOG_SIZE[words.data]
-        return signs, self.log[self.state[ends // CLASSES], 0]
+def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of those ``values`` that ``sorted_values`` holds, in both."""
+    at = np.searchsorted(sorted_values, values)
+    found = np.flatnonzero(np.append(sorted_values, -1)[at] == values)
+    return found, at[found]
 
 
-def grow_tree(codes: np.ndarray, uses: np.ndarray) -> SuffixTree:
-    """Keep contexts, shorter ones first, that are frequent and diverge from their suffix."""
-    root = np.bincount(codes % CLASSES, uses, CLASSES) + 0.5
-    rows = [root / root.sum()]
-    state = np.zeros(CLASSES**DEPTH, np.int64)
-    contexts = np.arange(CLASSES**DEPTH)
+@dataclass
+class SuffixTree:
+    """Chances of a sign after no context (``root``) and after the kept contexts of each length."""
+
+    root: np.ndarray
+    levels: list[Level]
+
+    def chances(self, codes: np.ndarray) -> np.ndarray:
+        """log10 chance of each code's last sign after the longest kept suffix of the signs before."""
+        distinct = np.unique(codes)
+        log = self.root[distinct & 255]
+        for depth, level in enumerate(self.levels, 1):
+            strings = distinct & (256 ** (depth + 1) - 1)
+            known, at = _find(level.contexts, strings >> 8)
+            log[known] += level.rest[at]
+            seen, at = _find(level.strings, strings)
+            log[seen] = level.log[at]
+        return log[np.searchsorted(distinct, codes)]
+
+
+def _kept(tree: SuffixTree, strings: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    """Those ``strings``, all with the same contexts, whose contexts tell more than their longest suffix in ``tree``."""
+    parent = 10 ** tree.chances(strings)
+    _, of = np.unique(strings >> 8, return_inverse=True)
+    total, signs = np.bincount(of, count), np.bincount(of)
+    rest = BORROWED / (total + BORROWED)
+    own = count / (total + BORROWED)[of] + rest[of] * parent
+    # Signs never seen after a context all lose the same share of their chance.
+    unseen = np.maximum(0, 1 - np.bincount(of, parent))
+    divergence = np.bincount(of, own * np.log2(own / parent)) + unseen * rest * np.log2(rest)
+    kept = ((total >= LEAST_USES) & (divergence >= LEAST_DIVERGENCE) & (total * divergence >= COST * signs * np.log2(total + 1)))[of]
+    columns = [pa.array(one[kept]) for one in (strings, np.log10(own), np.log10(rest)[of])]
+    return pa.RecordBatch.from_arrays(columns, names=["string", "log", "rest"])
+
+
+def _level(kept: pa.Table) -> Level:
+    kept = kept.sort_by("string")
+    strings, log, rest = (column.to_numpy() for column in kept.columns)
+    contexts, first = np.unique(strings >> 8, return_index=True)
+    return Level(strings, log, contexts, rest[first])
+
+
+def _grow(tree: SuffixTree) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_keys(batches, 4_000_000):
+            yield _kept(tree, batch.column("string").to_numpy(), batch.column("uses").to_numpy())
+
+    return run
+
+
+def grow_tree(counts: DataFrame) -> SuffixTree:
+    """Keep contexts, shorter ones first, that are frequent and diverge from their suffix.
+
+    ``counts`` (code, uses) stay in Spark, where a context's signs lie together; only what is kept comes back.
+    """
+    signs = counts.groupBy(F.col("code").bitwiseAND(255).alias("sign")).agg(F.sum("uses").alias("uses")).toArrow()
+    root = np.bincount(signs["sign"].to_numpy(), signs["uses"].to_numpy(), 256) + 0.5
+    tree = SuffixTree(np.log10(root / root.sum()), [])
     for depth in range(1, DEPTH + 1):
-        suffix = codes // CLASSES % CLASSES**depth
-        order = np.argsort(suffix, kind="stable")
-        kept, first = np.unique(suffix[order], return_index=True)
-        bounds = np.append(first, len(order))
-        parent_of = state.copy()
-        for context, low, high in zip(kept, bounds[:-1], bounds[1:], strict=True):
-            part = order[low:high]
-            counts = np.bincount(codes[part] % CLASSES, uses[part], CLASSES)
-            if counts.sum() < LEAST_USES:
-                continue
-            parent = rows[parent_of[context]]
-            own = (counts + BORROWED * parent) / (counts.sum() + BORROWED)
-            if (own * np.log2(own / parent)).sum() >= LEAST_DIVERGENCE:
-                state[contexts[context :: CLASSES**depth]] = len(rows)
-                rows.append(own)
-    return SuffixTree(state, np.log10(np.array(rows)))
+        strings = counts.groupBy(F.col("code").bitwiseAND(256 ** (depth + 1) - 1).alias("string")).agg(F.sum("uses").alias("uses"))
+        together = strings.withColumn("key", F.shiftright("string", 8)).repartition("key").sortWithinPartitions("key", "string")
+        tree.levels.append(_level(together.mapInArrow(_grow(tree), "string long, log double, rest double").toArrow()))
+    return tree
 
 
 def spell(tree: SuffixTree, words: Texts, uses: np.ndarray) -> np.ndarray:
-    """log10 probability of each of ``words``, which hold all words with their beginnings; ``uses`` counts them in training."""
-    signs, ends = tree.chances(words)
+    """log10 probability of each word's signs and end after its first ``DEPTH`` signs, which depend on the words before.
+
+    ``words`` hold all words with their beginnings; ``uses`` counts them in training.
+    """
     sizes = np.diff(words.offsets)
     # Each context from a word's beginning, longer than the short ones, and what follows it: one more sign or the end.
     deep = np.maximum(sizes - DEPTH + 1, 0)
@@ -121,7 +168,8 @@ def spell(tree: SuffixTree, words: Texts, uses: np.ndarray) -> np.ndarray:
     seen = np.bincount(context, uses[word]) if len(context) else np.empty(0)
     last = length == sizes[word]
     follows = np.where(last, uses[word], seen[np.minimum(context[np.minimum(np.arange(len(word)) + 1, len(word) - 1)], len(seen) - 1)]) if len(word) else seen
-    short = np.where(last, ends[word], signs[np.minimum(start + length, len(words.data) - 1)]) if len(word) else seen
+    # With a border after each word, a word's signs move on by the words before it.
+    short = tree.chances(_codes(np.insert(words.data, words.offsets[1:], BORDER))[start + word + length])
     total = seen[context]
     own = (follows + BORROWED_LONG * 10**short) / (total + BORROWED_LONG)
     # Divergence of a context from its suffix: a term for each different continuation, and one for all unseen ones.
@@ -133,10 +181,17 @@ def spell(tree: SuffixTree, words: Texts, uses: np.ndarray) -> np.ndarray:
     share = BORROWED_LONG / (seen + BORROWED_LONG)
     kept = (seen >= LEAST_USES) & (terms + unseen * share * np.log2(share) >= LEAST_DIVERGENCE)
     chance = np.where(kept[context], np.log10(own), short)
-    # The first signs have short contexts only.
-    place = np.arange(len(words.data)) - np.repeat(words.offsets[:-1], sizes)
-    early = np.bincount(np.repeat(np.arange(len(words)), sizes), np.where(place < DEPTH, signs, 0), len(words))
-    return early + np.where(sizes < DEPTH, ends, 0) + np.bincount(word, chance, len(words))
+    return np.bincount(word, chance, len(words))
+
+
+def _beginnings(tree: SuffixTree, texts: Texts) -> np.ndarray:
+    """log10 probability of the first ``DEPTH`` signs of all words of each text, and of its end, after the signs before them."""
+    row = _row_of(texts)
+    scored = np.concatenate((expand(row.words, np.minimum(row.sizes + 1, DEPTH)), row.documents[1:] - DEPTH))
+    log = np.zeros(len(row.codes))
+    log[scored] = tree.chances(row.codes[scored])
+    sums = np.concatenate(([0.0], np.cumsum(log)))[row.documents]
+    return np.diff(sums)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,18 +234,19 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 SCORED = "doc_id long, words long, known long, word_log double, score double"
 
 
-def _score_block(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
+def _score_block(tree: SuffixTree, docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
     known = vocabulary.column("word").to_numpy().view(np.uint64)
     order = np.argsort(known)
     known, uses, score = known[order], vocabulary.column("uses").to_numpy()[order], vocabulary.column("score").to_numpy()[order]
     parts = []
     for chunk in docs.column("text").chunks:
-        for texts in slices(chunk):
+        for texts in slices(chunk, SLICE_BYTES // 2):
             words = words_of(texts)
             at = np.searchsorted(known, words.hashes)
             sums = [np.concatenate(([0.0], np.cumsum(one[at]))) for one in (uses > 0, np.log10(uses + 0.5), score)]
             low, high = words.bounds[:-1], words.bounds[1:]
-            parts.append((high - low, *(one[high] - one[low] for one in sums)))
+            counts, logs, scores = (one[high] - one[low] for one in sums)
+            parts.append((high - low, counts, logs, scores + _beginnings(tree, texts)))
     counts, seen, logs, scores = (np.concatenate(part) for part in zip(*parts, strict=True)) if parts else [np.empty(0)] * 4
     return pa.table(
         [docs.column("doc_id"), pa.array(counts.astype(np.int64)), pa.array(seen.astype(np.int64)), pa.array(logs), pa.array(scores)],
@@ -217,9 +273,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     totals = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") > 0)).first()
     tokens, distinct = totals[0] + ends, totals[1] + (ends > 0)
 
-    signs = words.filter("uses > 0").mapInArrow(_count_signs, "code long, uses long").groupBy("code").agg(F.sum("uses").alias("uses")).toPandas()
-    # An end of text is a word without signs.
-    tree = grow_tree(np.append(signs["code"].to_numpy(np.int64), 0), np.append(signs["uses"].to_numpy(np.float64), ends))
+    signs = docs.where(training).select("text").mapInArrow(_count_signs, "code long, uses long")
+    tree = grow_tree(checkpointed(signs.groupBy("code").agg(F.sum("uses").alias("uses"))))
     beginning = F.xxhash64(F.substring("text", 1, DEPTH)).alias("key")
     by_beginning = words.select(beginning, "word", "text", "uses").repartition("key").sortWithinPartitions("key")
     vocabulary = by_beginning.mapInArrow(_spell(tree), "word long, uses long, score double")
@@ -228,13 +283,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(number))).repartition(number, "block")
     asked = dealt.mapInArrow(_list_words, "block long, word long")
     known = asked.join(vocabulary, "word").select("block", "word", "uses", "score")
-    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block, SCORED)
+    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(lambda docs, vocabulary: _score_block(tree, docs, vocabulary), SCORED)
     per_token = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    end, spelled_end = float(np.log10(ends + 0.5)), float(tree.log[tree.state[0], 0])
+    end = float(np.log10(ends + 0.5))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), (F.col("words") + 1).alias("n_tokens"),
         (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (F.col("word_log") + end - (F.col("words") + 1) * per_token).alias("base_score"), (F.col("score") + spelled_end).alias("score"),
+        (F.col("word_log") + end - (F.col("words") + 1) * per_token).alias("base_score"), "score",
     )
 
 

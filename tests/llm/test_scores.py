@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from statusfold.llm import decontamination, private_data, suffix_tree, toxicity
@@ -83,6 +84,25 @@ def test_word_scores_match_brute_force_and_the_tree_prefers_its_language(spark):
     assert found[62]["score"] / 21 > found[61]["score"] / 11
 
 
+def test_suffix_tree_knows_each_sign_and_the_words_before(spark):
+    # Made-up texts: "pine" follows "xa" only, "oak" follows "xb" only, and "#" is common where "@" is unknown.
+    rows = [(i, "xa pine xb oak ## " * 3) for i in range(60)]
+    asked = ["xa pine xb oak", "xb pine xa oak", "##", "@@"]
+    docs = spark.createDataFrame([*rows, *((i, text) for i, text in zip((63, 70, 71, 80), asked, strict=True))], "doc_id long, text string")
+    found = {row["doc_id"]: row["score"] for row in suffix_tree.score_texts(docs).collect()}
+    assert found[63] > found[70] + 1
+    assert found[71] > found[80] + 1
+
+
+def test_chances_after_any_context_add_up_to_one(spark):
+    texts = pa.record_batch([pa.array(["the old tree and the small bird", "é à ü", "", None, " the  tree "] * 9)], names=["text"])
+    counts = pa.Table.from_batches(suffix_tree._count_signs([texts]))
+    tree = suffix_tree.grow_tree(spark.createDataFrame(counts))
+    assert len(tree.levels) == suffix_tree.DEPTH and all(len(level.contexts) for level in tree.levels)
+    for context in set(counts["code"].to_numpy() >> 8) | {0}:
+        assert math.isclose((10 ** tree.chances((int(context) << 8) + np.arange(256))).sum(), 1, rel_tol=1e-9)
+
+
 def test_hidden_spellings_are_restored(spark):
     # Invented insults and filler.
     texts = pa.array(["you idi07", "an i d 1 o t", "an i  d  i  o  t", "idiot!", "", "rows 1 2 3 4 5 6", "a fine idea"])
